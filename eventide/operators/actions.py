@@ -12,31 +12,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.numbers import strict_int, strict_long
 from eventide.functions.windows import instant
 
 ACTION_COLUMNS = ["guid", "event_id", "ts", "page_id", "duration"]
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, ",", -1)
+# A valid line: integer, any text, integer, any text, integer, then optional extra fields.
+_INT = r"[+-]?[0-9]+"
+LINE_SHAPE = rf"(?s)^{_INT},[^,]*,{_INT},[^,]*,{_INT}(?:,.*)?$"
+
+
+def _field(line: Column, i: int) -> Column:
+    return F.split_part(line, F.lit(","), F.lit(i))
 
 
 def with_action_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the five parsed fields and an ``action_ok`` flag to every line."""
-    parts = _fields(F.col(line_col))
+    """Add the five parsed fields and an ``action_ok`` flag to every line.
+
+    One regular expression checks the shape of the whole line (digits where
+    numbers belong, at least five fields); ``try_cast`` then enforces the 64-
+    and 32-bit ranges. Fields are cut with ``split_part``, which looks for the
+    comma without building an array per row.
+    """
+    line = F.col(line_col)
+    guid = _field(line, 1).try_cast("bigint")
+    ts = _field(line, 3).try_cast("bigint")
+    duration = _field(line, 5).try_cast("int")
+    shaped = line.rlike(LINE_SHAPE)
     parsed = lines.select(
         "*",
-        F.size(parts).alias("_n"),
-        strict_long(F.get(parts, 0)).alias("guid"),
-        F.get(parts, 1).alias("event_id"),
-        strict_long(F.get(parts, 2)).alias("ts"),
-        F.get(parts, 3).alias("page_id"),
-        strict_int(F.get(parts, 4)).alias("duration"),
+        F.when(shaped, guid).alias("guid"),
+        _field(line, 2).alias("event_id"),
+        F.when(shaped, ts).alias("ts"),
+        _field(line, 4).alias("page_id"),
+        F.when(shaped, duration).alias("duration"),
     )
-    ok = ((F.col("_n") >= 5) & F.col("guid").isNotNull() & F.col("ts").isNotNull()
-          & F.col("duration").isNotNull())
-    return parsed.withColumn("action_ok", F.coalesce(ok, F.lit(False))).drop("_n")
+    ok = shaped & guid.isNotNull() & ts.isNotNull() & duration.isNotNull()
+    return parsed.withColumn("action_ok", F.coalesce(ok, F.lit(False)))
 
 
 def parse_actions(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",),
