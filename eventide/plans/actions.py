@@ -281,3 +281,6 @@ changes AS (
 SELECT guid, p AS first_start, next_p - 10 AS last_start, CAST(n AS BIGINT) AS n,
        CAST(total AS DOUBLE) / n AS avg_duration
 FROM acc WHERE n > 0"""
+
+ACTION_QUARANTINE_SQL = VALID_ACTIONS_SQL + """
+SELECT line_id, line FROM action_lines WHERE line_id NOT IN (SELECT line_id FROM actions)"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.profiles import (flatten_friends, friend_count, many_friends,
+from eventide.operators.profiles import (flatten_friends, friend_count, invalid_profiles, many_friends,
                                          parse_profiles, summarize)
 from eventide.operators.running import (DEFAULT_BUCKET_WIDTH, running_aggregate, running_count,
                                         running_max, running_min, running_sum)
@@ -268,3 +268,11 @@ SELECT p.line_id, p.uid, p.gender, p.name,
 FROM profiles p JOIN entries e USING (line_id)
 GROUP BY p.line_id, p.uid, p.gender, p.name
 HAVING count(*) > 3"""
+
+
+def profile_quarantine(spark: SparkSession, data_dir: str, id_field: str = "uid") -> DataFrame:
+    """Profile lines that are not valid profiles, as ``(line_id, line)``."""
+    return invalid_profiles(read_table(spark, data_dir, "profile_lines"), id_field=id_field)
+
+PROFILE_QUARANTINE_SQL = VALID_PROFILES_SQL + """
+SELECT line_id, line FROM profile_lines WHERE line_id NOT IN (SELECT line_id FROM profiles)"""

@@ -112,3 +112,7 @@ QUEUE_VALUE_DECODE_SQL = """
 SELECT topic, queue_partition, record_offset, msg_ts, msg_key, payload FROM event_messages"""
 
 QUEUE_BOUNDED_BACKFILL_SQL = QUEUE_VALUE_DECODE_SQL
+
+QUEUE_EVENT_QUARANTINE_SQL = VALID_EVENTS_SQL + """
+SELECT m.topic, m.queue_partition, m.record_offset, m.payload
+FROM event_messages m ANTI JOIN events e USING (topic, queue_partition, record_offset)"""
