@@ -35,17 +35,22 @@ def with_blocks(raw: DataFrame, folder: str) -> DataFrame:
 def number_lines(scanned: DataFrame) -> DataFrame:
     """``(src_file, line_no, line)`` from the rows of :func:`with_blocks`.
 
-    Must be applied to a (micro-batch) scan before any shuffle: the row order
-    inside a block is the scan order, which is the order of the file.
+    Must be applied to a (micro-batch) scan before any shuffle. One task reads
+    a file block from start to end, so the rows of a block get consecutive
+    ids; a line's number is its id minus the block's first id, plus the lines
+    of the file's earlier blocks. Only the per-block summary (one row per
+    block) is aggregated and joined back; the lines themselves never shuffle
+    unless that summary is too large to broadcast.
     """
     positioned = scanned.withColumn("_row", F.monotonically_increasing_id())
-    blocks = positioned.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = positioned.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                          F.min("_row").alias("_first"))
     earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("src_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    in_block = Window.partitionBy("src_file", "_block").orderBy("_row")
+    offsets = blocks.select("src_file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     out = positioned.join(offsets, ["src_file", "_block"])
-    return out.select("src_file", (F.col("_before") + F.row_number().over(in_block)).cast("bigint").alias("line_no"),
-                      "line")
+    line_no = F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)
+    return out.select("src_file", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
