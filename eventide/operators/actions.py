@@ -20,6 +20,11 @@ ACTION_COLUMNS = ["guid", "event_id", "ts", "page_id", "duration"]
 # A valid line: integer, any text, integer, any text, integer, then optional extra fields.
 _INT = r"[+-]?[0-9]+"
 LINE_SHAPE = rf"(?s)^{_INT},[^,]*,{_INT},[^,]*,{_INT}(?:,.*)?$"
+# The same shape with numbers short enough to always fit their type (18 digits
+# for 64 bits, 9 for 32 bits); lines that match need no range check.
+_LONG = r"[+-]?0*[0-9]{1,18}"
+_SHORT_INT = r"[+-]?0*[0-9]{1,9}"
+SAFE_LINE_SHAPE = rf"(?s)^{_LONG},[^,]*,{_LONG},[^,]*,{_SHORT_INT}(?:,.*)?$"
 
 
 def _field(line: Column, i: int) -> Column:
@@ -35,9 +40,7 @@ def with_action_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     comma without building an array per row.
     """
     line = F.col(line_col)
-    guid = _field(line, 1).try_cast("bigint")
-    ts = _field(line, 3).try_cast("bigint")
-    duration = _field(line, 5).try_cast("int")
+    guid, ts, duration = _typed_fields(line)
     shaped = line.rlike(LINE_SHAPE)
     parsed = lines.select(
         "*",
@@ -47,8 +50,19 @@ def with_action_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
         _field(line, 4).alias("page_id"),
         F.when(shaped, duration).alias("duration"),
     )
-    ok = shaped & guid.isNotNull() & ts.isNotNull() & duration.isNotNull()
-    return parsed.withColumn("action_ok", F.coalesce(ok, F.lit(False)))
+    return parsed.withColumn("action_ok", valid_line(line))
+
+
+def _typed_fields(line: Column) -> tuple[Column, Column, Column]:
+    return (_field(line, 1).try_cast("bigint"), _field(line, 3).try_cast("bigint"),
+            _field(line, 5).try_cast("int"))
+
+
+def valid_line(line: Column) -> Column:
+    """True when ``line`` is a valid action line (never null)."""
+    guid, ts, duration = _typed_fields(line)
+    checked = line.rlike(LINE_SHAPE) & guid.isNotNull() & ts.isNotNull() & duration.isNotNull()
+    return F.coalesce(F.when(line.rlike(SAFE_LINE_SHAPE), F.lit(True)).otherwise(checked), F.lit(False))
 
 
 def parse_actions(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",),
@@ -59,21 +73,22 @@ def parse_actions(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_i
     ``keep`` names input columns carried along (the arrival order ``line_id``
     by default). In strict mode the job fails on the first invalid line; in the
     default lenient mode invalid lines are left out (see :func:`invalid_actions`
-    for the set-aside rows).
+    for the set-aside rows). Valid lines are recognised first, so the fields
+    are cut and cast once per kept line.
     """
-    parsed = with_action_fields(lines, line_col)
+    line = F.col(line_col)
+    ok = valid_line(line)
     if strict:
-        parsed = parsed.where(
-            F.when(F.col("action_ok"), F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("invalid action line: "),
-                                       F.coalesce(F.col(line_col), F.lit("<null>"))))))
+        valid = lines.where(F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("invalid action line: "), F.coalesce(line, F.lit("<null>"))))))
     else:
-        parsed = parsed.where("action_ok")
-    cols = [*keep, *ACTION_COLUMNS]
+        valid = lines.where(ok)
+    guid, ts, duration = _typed_fields(line)
+    cols = [*[F.col(c) for c in keep], guid.alias("guid"), _field(line, 2).alias("event_id"), ts.alias("ts")]
     if with_event_time:
-        cols.insert(len(keep) + 3, "event_time")
-        parsed = parsed.withColumn("event_time", instant(F.col("ts")))
-    return parsed.select(*cols)
+        cols.append(instant(ts).alias("event_time"))
+    cols += [_field(line, 4).alias("page_id"), duration.alias("duration")]
+    return valid.select(*cols)
 
 
 def invalid_actions(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",),
