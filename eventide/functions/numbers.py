@@ -33,3 +33,15 @@ def json_integer(raw: Column, type_name: str = "int") -> Column:
     anything else give null, as does a value outside the type's range.
     """
     return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast(type_name))
+
+
+def parse_once(df, parsed: Column, name: str):
+    """Add ``parsed`` as column ``name`` so that it is evaluated once per row.
+
+    Filters on a projected value are pushed below the projection with the
+    expression inlined, so an expensive parse (such as ``from_json``) used by a
+    filter and by the output would run several times per row. Producing the
+    value through a one-element ``explode`` stops that: predicates on a
+    generator's output stay above it.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))

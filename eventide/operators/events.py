@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.numbers import json_integer
+from eventide.functions.numbers import json_integer, parse_once
 from eventide.operators.profiles import JSON_OPTIONS
 
 EVENT_COLUMNS = ["guid", "session_id", "event_id", "time_stamp", "event_info"]
@@ -37,8 +37,7 @@ def last_key_wins(m: Column) -> Column:
 
 def with_event_fields(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the typed event columns and an ``event_ok`` flag to every record."""
-    p = F.from_json(F.col(payload), PAYLOAD_SCHEMA, JSON_OPTIONS)
-    parsed = records.select("*", p.alias("_e"))
+    parsed = parse_once(records, F.from_json(F.col(payload), PAYLOAD_SCHEMA, JSON_OPTIONS), "_e")
     out = parsed.select(
         *records.columns,
         json_integer(F.col("_e.guid"), "bigint").alias("guid"),

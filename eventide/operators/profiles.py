@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.numbers import json_integer
+from eventide.functions.numbers import json_integer, parse_once
 
 # Strict JSON: no single quotes, no NaN/Infinity, no leading zeros.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -42,8 +42,7 @@ def _friends(raw: Column, id_field: str) -> Column:
 
 def with_profile_fields(lines: DataFrame, id_field: str = "uid", line_col: str = "line") -> DataFrame:
     """Add ``uid, gender, name, friends`` and a ``profile_ok`` flag to every line."""
-    p = F.from_json(F.col(line_col), line_schema(id_field), JSON_OPTIONS)
-    parsed = lines.select("*", p.alias("_p"))
+    parsed = parse_once(lines, F.from_json(F.col(line_col), line_schema(id_field), JSON_OPTIONS), "_p")
     uid = json_integer(F.col("_p.uid"), "int")
     return (parsed.select(*lines.columns, uid.alias("uid"), F.col("_p.gender").alias("gender"),
                           F.col("_p.name").alias("name"),
