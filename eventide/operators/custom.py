@@ -233,7 +233,7 @@ def _chunked_fold(df, keys, order, init, update, emit, out_schema, chunk):
         step = (rows.groupBy(*keys).cogroup(carried.groupBy(*keys))
                 .applyInPandas(fold, f"{out_schema}, _state binary"))
         path = f"{base}/chunk={i}"
-        step.write.mode("overwrite").parquet(path)
+        step.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         outputs.append(written.where(F.col("_state").isNull()).drop("_state"))
         states = written.where(F.col("_state").isNotNull()).select(*keys, "_state")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from eventide.operators.events import EVENT_COLUMNS, event_json, event_text, hour_bucket
 from eventide.operators.windows import windowed
 from eventide.session import new_work_dir
-from eventide.sinks.files import (read_bucketed_lines, read_csv, read_text_lines, write_bucketed_lines,
-                                  write_csv, write_parquet, write_text)
+from eventide.sinks.files import (read_bucketed_lines, read_csv, read_parquet, read_text_lines,
+                                  write_bucketed_lines, write_csv, write_parquet, write_text)
 from eventide.sources.tables import read_table
 
 CSV_SCHEMA = "event_id string, guid long, event_info string, session_id string, time_stamp long"
@@ -38,16 +38,16 @@ def event_log_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_text_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every event as one text line (replacing earlier output) and read the lines back."""
+    """Write every event as one text line, as a new output version that replaces earlier ones for readers."""
     out = out_dir or new_work_dir(spark, "event_log_text")
-    write_text(event_log(spark, data_dir).select(event_text().alias("line")), out, mode="overwrite")
+    write_text(event_log(spark, data_dir).select(event_text().alias("line")), out)
     return read_text_lines(spark, out)
 
 
 def event_log_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Headerless CSV export (replacing earlier output), read back with its schema."""
+    """Headerless CSV export as a new output version (earlier runs are superseded), read back with its schema."""
     out = out_dir or new_work_dir(spark, "event_log_csv")
-    write_csv(csv_rows(event_log(spark, data_dir)), out, mode="overwrite")
+    write_csv(csv_rows(event_log(spark, data_dir)), out)
     return read_csv(spark, out, CSV_SCHEMA)
 
 
@@ -55,7 +55,7 @@ def event_log_parquet_sink(spark: SparkSession, data_dir: str, out_dir: str | No
     """Parquet export of the event log, read back."""
     out = out_dir or new_work_dir(spark, "event_log_parquet")
     write_parquet(event_log(spark, data_dir), out)
-    return spark.read.parquet(out).select(*EVENT_COLUMNS)
+    return read_parquet(spark, out).select(*EVENT_COLUMNS)
 
 
 def event_log_bucketed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -74,6 +74,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def list_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hadoop_path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def has_file(spark: SparkSession, path: str, name: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path, name)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -4,8 +4,8 @@ Each job reads new input only (files not seen before, records past the saved
 offsets), turns a micro-batch into typed rows plus a quarantine of rows that
 do not parse, and writes both with :func:`eventide.streaming.runner.write_batch`.
 Sources record which input belongs to which batch in the checkpoint, so a
-restart replays an unfinished batch with the same input and overwrites its
-output: nothing is lost and nothing is written twice.
+restart replays an unfinished batch with the same input; readers of the
+output take one attempt per batch: nothing is lost and nothing is read twice.
 """
 
 from __future__ import annotations

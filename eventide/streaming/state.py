@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventide.streaming.runner import start_batches, with_trigger, write_batch
+from eventide.streaming.runner import read_batches, start_batches, with_trigger, write_batch
 
 
 def live_running_sum(stream: DataFrame, key: str, order: list[str], value: str | None, out: str,
@@ -57,7 +57,7 @@ def upsert_log_sink(updates: DataFrame, out_dir: str, checkpoint: str, trigger:
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The current row of every key: the one from the latest batch that changed it."""
-    df = spark.read.parquet(out_dir)
+    df = read_batches(spark, out_dir, keep_batch_id=True)
     value_cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (df.withColumn("_r", F.row_number().over(latest)).where("_r = 1")

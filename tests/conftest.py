@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from eventide.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from eventide.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="eventide-tests-")
     session = build_session("local[4]", app_name="eventide-tests", shuffle_partitions=4,
                             extra_conf={"spark.checkpoint.dir": f"{scratch}/checkpoints",
