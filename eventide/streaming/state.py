@@ -1,7 +1,7 @@
 """Keyed running state on streams: one output row per input row, or one current row per key.
 
-``live_running_sum`` keeps one number per key in Spark's state store and emits
-every input row with its key's total so far; rows of a key inside one
+``live_running_sum`` keeps each key's total in Spark's state store (grouped
+into shards of keys) and emits every input row with its key's total so far; rows of a key inside one
 micro-batch are applied in arrival order, and micro-batches follow arrival
 order when the source delivers files or offsets in order. The micro-batch size
 (``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` on the source) bounds what
@@ -15,6 +15,8 @@ take each key's row from its latest batch.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,26 +26,40 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventide.streaming.runner import read_batches, start_batches, with_trigger, write_batch
 
 
+_NULL_KEY = "\u0000null"
+
+
 def live_running_sum(stream: DataFrame, key: str, order: list[str], value: str | None, out: str,
-                     output_schema: str, timeout: str | None = None) -> DataFrame:
-    """Every row of ``stream`` with the running sum of ``value`` (count when ``None``) of its ``key``."""
+                     output_schema: str, shards: int = 256, timeout: str | None = None) -> DataFrame:
+    """Every row of ``stream`` with the running sum of ``value`` (count when ``None``) of its ``key``.
+
+    State is kept per shard of keys (``pmod(hash(key), shards)``): one Python
+    call per shard and micro-batch updates all of the shard's keys at once,
+    instead of one call per key. A shard's state maps each key seen so far to
+    its total. With ``timeout`` a shard's state is dropped after that long
+    without input.
+    """
     columns = [c.split()[0] for c in output_schema.split(",")]
 
-    def step(key_values, batches, state):
+    def step(shard, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        total = int(state.get[0]) if state.exists else 0
+        totals = dict(json.loads(state.get[0])) if state.exists else {}
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        names = pdf[key].map(lambda k: _NULL_KEY if k is None or (isinstance(k, float) and k != k) else str(k))
         inc = pdf[value].astype("int64") if value else pd.Series(1, index=pdf.index, dtype="int64")
-        pdf[out] = inc.cumsum() + total
-        state.update((int(pdf[out].iloc[-1]),))
+        before = names.map(lambda n: totals.get(n, 0)).astype("int64")
+        pdf[out] = inc.groupby(names.values).cumsum() + before
+        totals.update(pdf.groupby(names.values)[out].last().astype("int64").to_dict())
+        state.update((json.dumps([[k, int(v)] for k, v in totals.items()]),))
         if timeout:
             state.setTimeoutDuration(timeout)
         yield pdf[columns]
 
     mode = GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout
-    return stream.groupBy(key).applyInPandasWithState(step, output_schema, "total long", "append", mode)
+    sharded = stream.withColumn("_shard", F.pmod(F.hash(F.col(key)), F.lit(shards)))
+    return sharded.groupBy("_shard").applyInPandasWithState(step, output_schema, "totals string", "append", mode)
 
 
 def upsert_log_sink(updates: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
