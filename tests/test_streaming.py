@@ -92,3 +92,26 @@ def test_tumbling_word_count_on_recorded_arrival(spark, scratch_dir):
     got = {(r["window_start"].second, r["word"]): r["n"]
            for r in state.latest_per_key(spark, out, ["window_start", "window_end", "word"]).collect()}
     assert got == {(0, "a"): 1, (0, "b"): 1, (5, "a"): 1}
+
+
+def test_live_top_actions_emit_closed_windows(spark, scratch_dir):
+    watch, out, ck = (os.path.join(scratch_dir, p) for p in ("watch", "out", "ck"))
+    os.makedirs(watch)
+    batches = [TIMED, ["2,e01,999000,p01,1"], ["3,e01,999001,p01,1"]]
+    line_id = 0
+    for i, lines in enumerate(batches):
+        rows = []
+        for line in lines:
+            line_id += 1
+            rows.append((line_id, line))
+        drop(spark, watch, f"b{i:02d}", rows, "line_id long, line string")
+        q = (windows.live_top_actions(stream_of(spark, watch, "line_id long, line string"), shards=4)
+             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+             .trigger(availableNow=True).start())
+        run(q)
+    got = {}
+    for r in spark.read.parquet(out).where("guid = 1").collect():
+        got.setdefault(r["window_start"], []).append((r["place"], f"{r['event_id']}@{r['ts']}"))
+    assert {k: [x for _, x in sorted(v)] for k, v in got.items()} == {
+        -10000: ["e02@12000", "e02@11000"], 0: ["e06@28000", "e01@21000"],
+        10000: ["e06@28000", "e01@21000"], 20000: ["e06@28000", "e01@21000"], 30000: ["e07@30000"]}
