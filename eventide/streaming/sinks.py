@@ -21,8 +21,8 @@ EVENT_LOG_SCHEMA = ("guid long, session_id string, event_id string, time_stamp l
 
 
 def event_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """New Parquet files of event-log rows appearing in ``folder``, as a stream."""
-    reader = spark.readStream.schema(EVENT_LOG_SCHEMA)
+    """New Parquet files of event-log rows appearing anywhere below ``folder``, as a stream."""
+    reader = spark.readStream.schema(EVENT_LOG_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).select(*EVENT_COLUMNS)

@@ -115,3 +115,38 @@ def test_live_top_actions_emit_closed_windows(spark, scratch_dir):
     assert {k: [x for _, x in sorted(v)] for k, v in got.items()} == {
         -10000: ["e02@12000", "e02@11000"], 0: ["e06@28000", "e01@21000"],
         10000: ["e06@28000", "e01@21000"], 20000: ["e06@28000", "e01@21000"], 30000: ["e07@30000"]}
+
+
+def test_continuous_parquet_and_bucketed_sinks(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    from eventide.sinks.files import read_bucketed_lines
+    from eventide.streaming import sinks
+
+    watch = os.path.join(scratch_dir, "watch")
+    os.makedirs(watch)
+    # Made-up events, two of them identical, spread over three hours.
+    rows = [(i % 4, "S", "e", 1793577600000 + i * 1_500_000, {"k": f"v{i}"}) for i in range(6)]
+    rows.append(rows[0])
+    schema = "guid long, session_id string, event_id string, time_stamp long, event_info map<string,string>"
+    pq_out, pq_ck = os.path.join(scratch_dir, "pq"), os.path.join(scratch_dir, "pq_ck")
+    js_out, js_ck = os.path.join(scratch_dir, "js"), os.path.join(scratch_dir, "js_ck")
+    for part, chunk in enumerate([rows[:4], rows[4:]]):
+        drop(spark, watch, f"p{part}", chunk, schema)
+        events = sinks.event_log_stream(spark, watch)
+        run(sinks.parquet_sink(events, pq_out, pq_ck, trigger=None))
+        run(sinks.bucketed_json_sink(events, js_out, js_ck, trigger=None, max_records=1))
+    from helpers import bag
+
+    assert bag(spark.read.parquet(pq_out).collect()) == bag(rows)
+    lines = read_bucketed_lines(spark, js_out, versioned=False).collect()
+    assert len(lines) == len(rows)
+    for r in lines:
+        ms = json.loads(r["line"])["timeStamp"]
+        assert r["bucket"] == dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).strftime("%Y-%m-%d--%H")
+    for root, _, files in os.walk(js_out):
+        for f in files:
+            if f.endswith(".txt") and "_spark_metadata" not in root:
+                with open(os.path.join(root, f)) as fh:
+                    assert len(fh.read().splitlines()) <= 1
