@@ -69,3 +69,25 @@ def watch_text_folder(spark: SparkSession, folder: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return with_blocks(reader.text(folder), folder)
+
+
+def read_delimited_folder(spark: SparkSession, folder: str, schema: str, sep: str = ",",
+                          quoted: bool = False) -> DataFrame:
+    """Delimited text files with a fixed schema, read by position.
+
+    With ``quoted`` off, quote characters are ordinary text (a field ends at
+    the next separator); malformed rows fail the read.
+    """
+    reader = (spark.read.schema(schema).option("sep", sep).option("header", "false")
+              .option("mode", "FAILFAST").option("recursiveFileLookup", "true"))
+    if not quoted:
+        reader = reader.option("quote", "\u0000")
+    return reader.csv(folder)
+
+
+def read_binary_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Whole files as rows: ``path, modificationTime, length, content`` (bytes)."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(folder)
