@@ -150,3 +150,25 @@ def test_continuous_parquet_and_bucketed_sinks(spark, scratch_dir):
             if f.endswith(".txt") and "_spark_metadata" not in root:
                 with open(os.path.join(root, f)) as fh:
                     assert len(fh.read().splitlines()) <= 1
+
+
+def test_record_copy_resumes_without_duplicates(spark, scratch_dir):
+    import datetime as dt
+
+    from eventide.streaming.ingest import copy_records
+    from helpers import bag
+
+    watch, out, ck = (os.path.join(scratch_dir, p) for p in ("watch", "out", "ck"))
+    os.makedirs(watch)
+    schema = ("topic string, queue_partition int, record_offset long, msg_ts timestamp, msg_key string, "
+              "payload string")
+    t0 = dt.datetime(2026, 11, 2)
+    # Made-up records, including a tombstone and a producer retry of the same payload.
+    rows = [("t", p, o, t0, str(o % 3), None if o == 5 else f'{{"guid":{o % 3},"timeStamp":{o}}}')
+            for p in (0, 1) for o in range(8)]
+    rows.append(("t", 0, 8, t0, "1", '{"guid":1,"timeStamp":1}'))
+    for part, chunk in enumerate([rows[:9], rows[9:]]):
+        drop(spark, watch, f"p{part}", chunk, schema)
+        run(copy_records(stream_of(spark, watch, schema), out, ck, trigger=None))
+    assert bag(spark.read.parquet(out).select("topic", "queue_partition", "record_offset", "msg_ts", "msg_key",
+                                              "payload").collect()) == bag(rows)
