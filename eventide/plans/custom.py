@@ -17,8 +17,8 @@ from eventide.operators.custom import (expand_rows, keep_rows, key_by, map_value
                                        ordered_fold, process_groups, reduce_groups, row_function)
 from eventide.operators.running import DEFAULT_BUCKET_WIDTH
 from eventide.operators.windows import assign_windows, windowed
-from eventide.plans.actions import load_actions
-from eventide.plans.profiles import load_profiles
+from eventide.plans.actions import VALID_ACTIONS_SQL, WINDOW_LONGEST_ACTION_SQL, load_actions
+from eventide.plans.profiles import VALID_PROFILES_SQL, load_profiles
 
 
 def _seconds(ms: pd.Series) -> pd.Series:
@@ -146,3 +146,28 @@ def window_reduce_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = assign_windows(load_actions(spark, data_dir)).select(
         *WINDOW_KEY, "line_id", "event_id", "ts", "page_id", "duration")
     return reduce_groups(windows, WINDOW_KEY, _longer)
+
+
+# ---------------------------------------------------------------------------
+# Reference answers in DuckDB SQL for the example functions above.
+
+WINDOW_REDUCE_CUSTOM_SQL = WINDOW_LONGEST_ACTION_SQL
+
+CUSTOM_MERGEABLE_AGGREGATE_SQL = VALID_ACTIONS_SQL + """
+SELECT guid, window_start, window_end, count(*) AS n, CAST(sum(duration) AS DOUBLE) / count(*) AS avg_duration,
+       CAST(max(duration) AS BIGINT) - min(duration) AS spread
+FROM win GROUP BY guid, window_start, window_end"""
+
+CUSTOM_WINDOW_PROCESS_SQL = VALID_ACTIONS_SQL + """
+SELECT guid, window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY guid, window_start ORDER BY duration DESC, line_id) AS INTEGER) AS place,
+       line_id, duration,
+       coalesce(CAST(duration AS DOUBLE) / nullif(sum(CAST(duration AS BIGINT)) OVER (PARTITION BY guid, window_start), 0), 0.0) AS share
+FROM win
+QUALIFY place <= 2"""
+
+CUSTOM_ROW_EXPAND_SQL = VALID_PROFILES_SQL + """
+SELECT e.line_id, e.fpos, p.uid, e.friend_uid, least(p.uid, e.friend_uid) AS pair_lo,
+       greatest(p.uid, e.friend_uid) AS pair_hi
+FROM entries e JOIN profiles p USING (line_id)
+WHERE e.friend_uid IS NOT NULL AND e.friend_uid <> p.uid"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import actions, event_log, profiles, queue, words
+from eventide.plans import actions, custom, event_log, profiles, queue, words
 from helpers import bag, duck
 
 CASES = [
@@ -26,7 +26,10 @@ CASES = [
     (event_log, "event_log_text_overwrite"), (event_log, "event_log_csv_export"),
     (event_log, "event_log_parquet_sink"), (event_log, "event_type_window_counts"),
     (queue, "queue_value_decode"), (queue, "queue_bounded_backfill"), (queue, "queue_event_parse"),
-    (queue, "queue_user_window_counts"),
+    (queue, "queue_user_window_counts"), (queue, "queue_event_quarantine"),
+    (actions, "action_quarantine"), (profiles, "profile_quarantine"),
+    (custom, "window_reduce_custom"), (custom, "custom_mergeable_aggregate"),
+    (custom, "custom_window_process"), (custom, "custom_row_expand"),
 ]
 
 
