@@ -171,3 +171,18 @@ SELECT e.line_id, e.fpos, p.uid, e.friend_uid, least(p.uid, e.friend_uid) AS pai
        greatest(p.uid, e.friend_uid) AS pair_hi
 FROM entries e JOIN profiles p USING (line_id)
 WHERE e.friend_uid IS NOT NULL AND e.friend_uid <> p.uid"""
+
+CUSTOM_ORDERED_FOLD_SQL = VALID_PROFILES_SQL + """,
+steps AS (
+  SELECT line_id, gender, c,
+         CASE WHEN c > lag(c) OVER (PARTITION BY gender ORDER BY line_id) THEN 1 ELSE 0 END AS up
+  FROM counted
+), runs AS (
+  SELECT *, sum(1 - up) OVER (PARTITION BY gender ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS run_id
+  FROM steps
+)
+SELECT line_id, gender,
+       count(*) OVER (PARTITION BY gender ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS profiles,
+       CAST(sum(c) OVER (PARTITION BY gender ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS friend_sum,
+       CAST(sum(up) OVER (PARTITION BY gender, run_id ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS streak
+FROM runs"""

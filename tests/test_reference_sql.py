@@ -29,7 +29,7 @@ CASES = [
     (queue, "queue_user_window_counts"), (queue, "queue_event_quarantine"),
     (actions, "action_quarantine"), (profiles, "profile_quarantine"),
     (custom, "window_reduce_custom"), (custom, "custom_mergeable_aggregate"),
-    (custom, "custom_window_process"), (custom, "custom_row_expand"),
+    (custom, "custom_window_process"), (custom, "custom_row_expand"), (custom, "custom_ordered_fold"),
 ]
 
 
