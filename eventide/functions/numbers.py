@@ -1,9 +1,8 @@
-"""Strict integer parsing of text fields.
+"""Integer parsing of JSON values, and evaluating an expensive parse once per row.
 
-A field is an integer when it is an optional ``+`` or ``-`` followed by ASCII
-digits only: no spaces, tabs, decimals, exponents or digit separators. Spark's
-own cast is more lenient (it trims white space), so the text is matched first
-and the range is then enforced by ``try_cast``.
+Spark's own cast is lenient (it trims white space and accepts a leading
+``+``), so values are matched against a pattern first and the range is then
+enforced by ``try_cast``.
 """
 
 from __future__ import annotations
@@ -11,19 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-
-
-def strict_long(text: Column) -> Column:
-    """``text`` as a 64-bit integer, or null if it is not a plain integer in range."""
-    return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("bigint"))
-
-
-def strict_int(text: Column) -> Column:
-    """``text`` as a 32-bit integer, or null if it is not a plain integer in range."""
-    return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("int"))
-
-
 def json_integer(raw: Column, type_name: str = "int") -> Column:
     """A JSON value read as text, as an integer of ``type_name``.
 

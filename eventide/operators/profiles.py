@@ -20,9 +20,6 @@ from eventide.functions.numbers import json_integer, parse_once
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "allowNumericLeadingZeros": "false", "mode": "PERMISSIVE"}
 
-FRIEND_TYPE = T.StructType([T.StructField("uid", T.IntegerType()), T.StructField("name", T.StringType())])
-PROFILE_COLUMNS = ["line_id", "uid", "gender", "name", "friends"]
-
 
 def line_schema(id_field: str = "uid") -> T.StructType:
     """Schema used to read a profile line; ``uid`` is read as text and checked afterwards."""

@@ -48,10 +48,6 @@ def duration_total() -> Column:
     return F.sum(F.col("duration").cast("bigint"))
 
 
-def action_struct(*fields: str) -> Column:
-    return F.struct(*[F.col(f) for f in fields])
-
-
 def first_arrived(fields: list[str], seq: str = "line_id") -> Column:
     """The fields of the row with the smallest ``seq`` in the group, as a struct."""
     return F.min(F.struct(F.col(seq).alias("seq"), *[F.col(f) for f in fields]))

@@ -76,3 +76,13 @@ def test_plain_fold_api(spark):
     out = ordered_fold(df, ["k"], ["seq"], lambda: 0, lambda s, r: s * 10 + r.v, lambda r, s: (r.k, r.seq, s),
                        "k string, seq long, state long")
     assert sorted(map(tuple, out.collect())) == [("x", 1, 5), ("x", 2, 53), ("y", 1, 1)]
+
+
+def test_process_each_group(spark):
+    from eventide.operators.custom import process_each_group
+
+    df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 5), (None, 3)], "k string, v long")
+    out = process_each_group(df, ["k"], lambda key, rows: pd.DataFrame({"k": [key[0]], "n": [len(rows)],
+                                                                      "top": [int(rows["v"].max())]}),
+                             "k string, n long, top long")
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([("x", 2, 2), ("y", 1, 5), (None, 1, 3)], key=repr)

@@ -32,3 +32,17 @@ def test_next_row_across_buckets(spark):
         seqs = [s for s, k in rows if k == key]
         for a, b in zip(seqs, seqs[1:] + [None]):
             assert nxt[a] == b
+
+
+def test_final_forms_equal_last_running_values(spark):
+    from eventide.operators.running import final_aggregate
+
+    rows = [(i, ["a", "b", None][i % 3], i * 7 % 11) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int")
+    measures = [running_sum("s", F.col("v").cast("bigint")), running_max("mx", F.col("v"))]
+    final = {r["k"]: (r["s"], r["mx"]) for r in final_aggregate(df, ["k"], measures).collect()}
+    running = running_aggregate(df, ["k"], ["seq"], measures, bucket_width=8).collect()
+    last = {}
+    for r in sorted(running, key=lambda r: r["seq"]):
+        last[r["k"]] = (r["s"], r["mx"])
+    assert final == last
