@@ -104,3 +104,16 @@ def test_payload_parse_and_quarantine(spark, scratch_dir):
     assert sorted((r["topic"], r["guid"], r["time_stamp"]) for r in events) == \
         [("t", 7, 5), ("t", 7, 6), ("t", 7, 8), ("t", 7, 9), ("u", 8, 1)]
     assert len(queue.queue_event_quarantine(spark, folder).collect()) == 2
+
+
+def test_strict_payload_parse_fails_on_bad_record(spark, scratch_dir):
+    import pytest
+
+    from eventide.operators.events import parse_events
+
+    folder = write_records(spark, scratch_dir)
+    records = spark.read.parquet(f"{folder}/event_messages.parquet")
+    with pytest.raises(Exception):
+        parse_events(records, strict=True).collect()
+    good = records.where("payload IS NOT NULL")
+    assert parse_events(good, strict=True).count() == 5

@@ -172,3 +172,8 @@ def test_record_copy_resumes_without_duplicates(spark, scratch_dir):
         run(copy_records(stream_of(spark, watch, schema), out, ck, trigger=None))
     assert bag(spark.read.parquet(out).select("topic", "queue_partition", "record_offset", "msg_ts", "msg_key",
                                               "payload").collect()) == bag(rows)
+
+
+def test_only_closed_windows_are_emitted(spark, scratch_dir):
+    got = run_counts(spark, scratch_dir, [TIMED])
+    assert got == {-10000: 3, 0: 7}
