@@ -276,3 +276,25 @@ def profile_quarantine(spark: SparkSession, data_dir: str, id_field: str = "uid"
 
 PROFILE_QUARANTINE_SQL = VALID_PROFILES_SQL + """
 SELECT line_id, line FROM profile_lines WHERE line_id NOT IN (SELECT line_id FROM profiles)"""
+
+
+def profile_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct unordered (user, friend) pairs with the number of profile lines that list them.
+
+    Self-links and entries without a friend id are left out. Pairs are keyed
+    by both ids, so a popular account spreads over as many groups as it has
+    friends; the count is aggregated partially before the shuffle.
+    """
+    flat = flatten_friends(load_profiles(spark, data_dir)).where(
+        F.col("friend_uid").isNotNull() & (F.col("friend_uid") != F.col("uid")))
+    pairs = flat.select("line_id", F.least("uid", "friend_uid").alias("pair_lo"),
+                        F.greatest("uid", "friend_uid").alias("pair_hi")).distinct()
+    return pairs.groupBy("pair_lo", "pair_hi").agg(F.count(F.lit(1)).alias("profiles"))
+
+
+PROFILE_FRIEND_PAIRS_SQL = VALID_PROFILES_SQL + """
+SELECT least(p.uid, e.friend_uid) AS pair_lo, greatest(p.uid, e.friend_uid) AS pair_hi,
+       count(DISTINCT e.line_id) AS profiles
+FROM entries e JOIN profiles p USING (line_id)
+WHERE e.friend_uid IS NOT NULL AND e.friend_uid <> p.uid
+GROUP BY ALL"""

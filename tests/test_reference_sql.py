@@ -18,7 +18,7 @@ CASES = [
     (profiles, "running_sum_first_fields"), (profiles, "running_max_friends"),
     (profiles, "running_min_friends"), (profiles, "running_argmax_first"),
     (profiles, "running_argmax_last"), (profiles, "running_argmin_first"),
-    (profiles, "gender_friend_summary"),
+    (profiles, "gender_friend_summary"), (profiles, "profile_friend_pairs"),
     (words, "tokens_space"), (words, "tokens_whitespace"), (words, "tokens_nonword"),
     (words, "batch_word_count"), (words, "running_word_count"), (words, "running_word_count_upper"),
     (words, "tumbling_word_count"), (words, "tumbling_word_count_nonword"),
