@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_END_MARK = "__end"
+
 
 def json_integer(raw: Column, type_name: str = "int") -> Column:
     """A JSON value read as text, as an integer of ``type_name``.
@@ -18,7 +22,20 @@ def json_integer(raw: Column, type_name: str = "int") -> Column:
     and strings of decimal digits are accepted; fractions, exponents and
     anything else give null, as does a value outside the type's range.
     """
-    return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast(type_name))
+    return F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast(type_name))
+
+
+def json_object(text: Column, schema: T.StructType, options: dict[str, str]) -> Column:
+    """``text`` read as one JSON object; null when it is anything else, also an object with more text after it.
+
+    The reader itself stops after the first value. Read as the first element of a
+    list that ends in a known mark, any further text shows in the list's length or
+    in the mark.
+    """
+    marked = T.StructType([*schema.fields, T.StructField(_END_MARK, T.StringType())])
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"1"}}]')), T.ArrayType(marked), options)
+    return F.transform(F.array(whole), lambda x: F.when(
+        (F.size(x) == 2) & (F.get(x, F.lit(1))[_END_MARK] == "1"), F.get(x, F.lit(0))))[0]
 
 
 def parse_once(df, parsed: Column, name: str):

@@ -19,12 +19,12 @@ ACTION_COLUMNS = ["guid", "event_id", "ts", "page_id", "duration"]
 
 # A valid line: integer, any text, integer, any text, integer, then optional extra fields.
 _INT = r"[+-]?[0-9]+"
-LINE_SHAPE = rf"(?s)^{_INT},[^,]*,{_INT},[^,]*,{_INT}(?:,.*)?$"
+LINE_SHAPE = rf"(?s)^{_INT},[^,]*,{_INT},[^,]*,{_INT}(?:,.*)?\z"
 # The same shape with numbers short enough to always fit their type (18 digits
 # for 64 bits, 9 for 32 bits); lines that match need no range check.
 _LONG = r"[+-]?0*[0-9]{1,18}"
 _SHORT_INT = r"[+-]?0*[0-9]{1,9}"
-SAFE_LINE_SHAPE = rf"(?s)^{_LONG},[^,]*,{_LONG},[^,]*,{_SHORT_INT}(?:,.*)?$"
+SAFE_LINE_SHAPE = rf"(?s)^{_LONG},[^,]*,{_LONG},[^,]*,{_SHORT_INT}(?:,.*)?\z"
 
 
 def _field(line: Column, i: int) -> Column:

@@ -5,15 +5,11 @@ logic that cannot be written with them. Python runs on Arrow batches
 (``pandas_udf``, ``mapInPandas``, ``applyInPandas``), never row by row through
 the JVM, and the work stays partitioned:
 
-* :func:`merge_aggregate` combines each input partition into one accumulator
-  per key before the shuffle (like a combiner), so a hot key sends one
-  accumulator per map task and the final merge sees at most one row per task.
-* :func:`reduce_groups` does the same for an associative combine function,
-  reducing all keys of a batch together in pairwise rounds.
-* :func:`ordered_fold` and :func:`process_groups` give the function all rows of
-  a group, as a whole-group function needs; with ``chunk`` an ordered fold
-  instead runs over arrival ranges, carrying each key's state from range to
-  range. Groups are streamed through Python in key order, many per call.
+* :func:`merge_aggregate` and :func:`reduce_groups` combine rows before the
+  shuffle, so a hot key sends few rows, and merge the rest as a stream.
+* :func:`ordered_fold` streams each key's rows in order and holds one state.
+* :func:`process_groups` gives the function all rows of a group, as a
+  whole-group function needs; groups are streamed in key order, many per call.
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # ---------------------------------------------------------------------------
@@ -97,34 +94,57 @@ def by_key_sorted(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(*keys)
 
 
+def _merge_by_key(batches: Iterator[pd.DataFrame], keys: list[str],
+                  merge: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Merge rows of equal keys in a partition sorted by ``keys``.
+
+    Each batch is merged at once; only the merged row of its last key waits for
+    the next batch, so a hot key never gathers in memory.
+    """
+    carry: pd.DataFrame | None = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        merged = merge(pdf if carry is None else pd.concat([carry, pdf], ignore_index=True))
+        last = _same_key(merged, keys, tuple(pdf[keys].iloc[-1]))
+        carry = merged[last]
+        if not last.all():
+            yield merged[~last].reset_index(drop=True)
+    if carry is not None:
+        yield carry.reset_index(drop=True)
+
+
 def merge_aggregate(df: DataFrame, keys: list[str], add: Callable[[pd.DataFrame], pd.DataFrame],
                     merge: Callable[[pd.DataFrame], pd.DataFrame], finish: Callable[[pd.DataFrame], pd.DataFrame],
-                    acc_schema: str, out_schema: str) -> DataFrame:
+                    acc_schema: str, out_schema: str, held: int = 100_000) -> DataFrame:
     """Aggregate per key with a user accumulator that can add rows, merge partials and finish.
 
     All three functions work on pandas frames holding many keys at once:
     ``add(rows)`` returns one accumulator row per key of ``rows`` (keys plus
     the ``acc_schema`` columns), ``merge(accs)`` combines accumulator rows of
     equal keys into one, and ``finish(accs)`` turns merged accumulators into
-    output rows of ``out_schema``. Each input partition is reduced to one
-    accumulator per key before the shuffle; after it, a key's partials (at most
-    one per map task) are merged once.
+    output rows of ``out_schema``. Input is combined before the shuffle; a task
+    passes its accumulators on once it holds more than ``held``.
     """
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
+    acc_type = T.StructType([*df.select(*keys).schema.fields, *T.StructType.fromDDL(acc_schema).fields])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [add(pdf) for pdf in batches if len(pdf)]
-        if parts:
-            yield merge(pd.concat(parts, ignore_index=True))
-
-    partials = df.mapInPandas(partial, f"{key_schema}, {acc_schema}")
+        accs: pd.DataFrame | None = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            accs = add(pdf) if accs is None else merge(pd.concat([accs, add(pdf)], ignore_index=True))
+            if len(accs) > held:
+                yield accs
+                accs = None
+        if accs is not None:
+            yield accs
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if parts:
-            yield finish(merge(pd.concat(parts, ignore_index=True)))
+        for merged in _merge_by_key(batches, keys, merge):
+            yield finish(merged)
 
-    return partials.repartition(*keys).mapInPandas(final, out_schema)
+    return by_key_sorted(df.mapInPandas(partial, acc_type), keys).mapInPandas(final, out_schema)
 
 
 def _tree_reduce(pdf: pd.DataFrame, keys: list[str],
@@ -149,97 +169,64 @@ def _tree_reduce(pdf: pd.DataFrame, keys: list[str],
         pdf = pd.concat([merged, rest]).sort_index().reset_index(drop=True)
 
 
-def reduce_groups(df: DataFrame, keys: list[str],
+def reduce_groups(df: DataFrame, keys: list[str], order: str,
                   combine: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    """Fold each key's rows into one row of the input's type with an associative ``combine``.
+    """Fold each key's rows, in ``order``, into one row of the input's type with an associative ``combine``.
 
     ``combine(a, b)`` gets two aligned frames (row ``i`` of ``a`` and ``b``
     belong to the same key, ``a`` earlier) and returns their combination row
-    by row. Rows are reduced inside every input partition first, then a key's
-    partial results are reduced once more after the shuffle.
+    by row. Rows are cut into ranges of ``order``, so that every batch holds a
+    run of consecutive rows; batches are reduced first, and their results, in
+    the order of their first rows, after the shuffle by key.
     """
     schema = df.schema
+    placed = T.StructType([*schema.fields, T.StructField("_at", schema[order].dataType)])
+
+    def reduce(pdf: pd.DataFrame) -> pd.DataFrame:
+        def combine_placed(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+            return combine(a.drop(columns="_at"), b.drop(columns="_at")).assign(_at=a["_at"])
+
+        return _tree_reduce(pdf, keys, combine_placed)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [pdf for pdf in batches if len(pdf)]
-        if parts:
-            yield _tree_reduce(pd.concat(parts, ignore_index=True), keys, combine)
+        for pdf in batches:
+            if len(pdf):
+                yield reduce(pdf.assign(_at=pdf[order]))
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _stream_groups(batches, keys, lambda pdf: _tree_reduce(pdf, keys, combine))
+        for reduced in _merge_by_key(batches, keys, reduce):
+            yield reduced.drop(columns="_at")
 
-    return by_key_sorted(df.mapInPandas(partial, schema), keys).mapInPandas(final, schema)
+    runs = df.repartitionByRange(order).sortWithinPartitions(order).mapInPandas(partial, placed)
+    return runs.repartition(*keys).sortWithinPartitions(*keys, "_at").mapInPandas(final, schema)
 
 
 # ---------------------------------------------------------------------------
 # Ordered folds and whole-group functions.
 
 def ordered_fold(df: DataFrame, keys: list[str], order: list[str], init: Callable[[], Any],
-                 update: Callable[[Any, Any], Any], emit: Callable[[Any, Any], tuple], out_schema: str,
-                 chunk: int | None = None) -> DataFrame:
+                 update: Callable[[Any, Any], Any], emit: Callable[[Any, Any], tuple], out_schema: str) -> DataFrame:
     """Fold each key's rows in ``order`` with ``update(state, row)``, emitting ``emit(row, state)`` per row.
 
-    ``state`` is any picklable Python value and ``out_schema`` includes the key
-    columns. Without ``chunk`` each key is one group. With ``chunk`` the rows are cut into ranges of ``order[0]`` of that
-    width; ranges run one after another and each key's state is carried from
-    range to range, so no group holds more than one range of a key.
+    ``state`` is any Python value. A fold needs a key's rows one after another,
+    so they stream through one task in sorted order; it holds one state and one
+    batch, however many rows a key has.
     """
-    if chunk is None:
-        def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-            state = init()
-            out = []
-            for row in pdf.sort_values(order, kind="stable").itertuples(index=False):
-                state = update(state, row)
-                out.append(emit(row, state))
-            return pd.DataFrame(out)
-
-        return df.groupBy(*keys).applyInPandas(fold, out_schema)
-    return _chunked_fold(df, keys, order, init, update, emit, out_schema, chunk)
-
-
-def _chunked_fold(df, keys, order, init, update, emit, out_schema, chunk):
-    import pickle
-
-    from eventide.session import new_work_dir
-
-    spark = df.sparkSession
-    bounds = df.agg(F.min(order[0]), F.max(order[0])).first()
-    if bounds[0] is None:
-        return spark.createDataFrame([], out_schema)
-    base = new_work_dir(spark, "fold")
-    key_types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
-    state_schema = f"{key_types}, _state binary"
-    states = spark.createDataFrame([], state_schema)
-    tagged = df.withColumn("_kind", F.lit(0))
-    outputs = []
-    first_chunk, last_chunk = bounds[0] // chunk, bounds[1] // chunk
-    for i, c in enumerate(range(first_chunk, last_chunk + 1)):
-        rows = tagged.where((F.col(order[0]) >= c * chunk) & (F.col(order[0]) < (c + 1) * chunk))
-        carried = states.select(*keys, "_state")
-
-        def fold(rows_pdf: pd.DataFrame, state_pdf: pd.DataFrame) -> pd.DataFrame:
-            state = pickle.loads(state_pdf["_state"].iloc[0]) if len(state_pdf) else init()
+    columns = T.StructType.fromDDL(out_schema).fieldNames()
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for pdf in batches:
             out = []
-            for row in rows_pdf.drop(columns=["_kind"]).sort_values(order, kind="stable").itertuples(index=False):
+            for row in pdf.itertuples(index=False):
+                key = tuple(None if pd.isna(k) else k for k in (getattr(row, name) for name in keys))
+                if key != current:
+                    current, state = key, init()
                 state = update(state, row)
                 out.append(emit(row, state))
-            key = (tuple(rows_pdf[keys].iloc[0]) if len(rows_pdf) else tuple(state_pdf[keys].iloc[0]))
-            result = pd.DataFrame(out, columns=[f.split()[0] for f in out_schema.split(",")])
-            result["_state"] = None
-            tail = pd.DataFrame([{**dict(zip(keys, key)), "_state": pickle.dumps(state)}])
-            return pd.concat([result, tail], ignore_index=True)
-
-        step = (rows.groupBy(*keys).cogroup(carried.groupBy(*keys))
-                .applyInPandas(fold, f"{out_schema}, _state binary"))
-        path = f"{base}/chunk={i}"
-        step.write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path)
-        outputs.append(written.where(F.col("_state").isNull()).drop("_state"))
-        states = written.where(F.col("_state").isNotNull()).select(*keys, "_state")
-    result = outputs[0]
-    for part in outputs[1:]:
-        result = result.unionByName(part)
-    return result
+            yield pd.DataFrame(out, columns=columns)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(fold, out_schema)
 
 
 def process_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],

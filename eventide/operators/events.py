@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.numbers import json_integer, parse_once
+from eventide.functions.numbers import json_integer, json_object, parse_once
 from eventide.operators.profiles import JSON_OPTIONS
 
 EVENT_COLUMNS = ["guid", "session_id", "event_id", "time_stamp", "event_info"]
@@ -37,7 +37,7 @@ def last_key_wins(m: Column) -> Column:
 
 def with_event_fields(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the typed event columns and an ``event_ok`` flag to every record."""
-    parsed = parse_once(records, F.from_json(F.col(payload), PAYLOAD_SCHEMA, JSON_OPTIONS), "_e")
+    parsed = parse_once(records, json_object(F.col(payload), PAYLOAD_SCHEMA, JSON_OPTIONS), "_e")
     out = parsed.select(
         *records.columns,
         json_integer(F.col("_e.guid"), "bigint").alias("guid"),
@@ -104,7 +104,13 @@ def event_text(guid="guid", session_id="session_id", event_id="event_id", time_s
 
 
 def hour_bucket(epoch_ms: Column) -> Column:
-    """The UTC hour of an epoch-ms time as ``yyyy-MM-dd--HH``, independent of the session time zone."""
+    """The UTC hour of an epoch-ms time as ``yyyy-MM-dd--HH``, independent of the session time zone.
+
+    Times outside the years 1 to 9999 get the bucket ``no-date``.
+    """
+    dated = epoch_ms.between(-62_135_596_800_000, 253_402_300_799_999)
+    epoch_ms = F.when(dated, epoch_ms)
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(epoch_ms / F.lit(86_400_000)).cast("int"))
     hour = F.floor(F.pmod(epoch_ms, F.lit(86_400_000)) / F.lit(3_600_000)).cast("int")
-    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("--"), F.lpad(hour.cast("string"), 2, "0"))
+    bucket = F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("--"), F.lpad(hour.cast("string"), 2, "0"))
+    return F.coalesce(bucket, F.lit("no-date"))

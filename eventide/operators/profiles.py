@@ -14,32 +14,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.numbers import json_integer, parse_once
+from eventide.functions.numbers import json_integer, json_object, parse_once
 
 # Strict JSON: no single quotes, no NaN/Infinity, no leading zeros.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "allowNumericLeadingZeros": "false", "mode": "PERMISSIVE"}
 
 
-def line_schema(id_field: str = "uid") -> T.StructType:
-    """Schema used to read a profile line; ``uid`` is read as text and checked afterwards."""
-    friend = T.StructType([T.StructField(id_field, T.IntegerType()), T.StructField("name", T.StringType())])
+def line_schema() -> T.StructType:
+    """Schema used to read a profile line; ``uid`` is read as text and checked afterwards.
+
+    Friends are read as they are, so that one odd entry leaves the others alone.
+    """
     return T.StructType([
         T.StructField("uid", T.StringType()),
         T.StructField("gender", T.StringType()),
         T.StructField("name", T.StringType()),
-        T.StructField("friends", T.ArrayType(friend)),
+        T.StructField("friends", T.ArrayType(T.VariantType())),
     ])
 
 
 def _friends(raw: Column, id_field: str) -> Column:
-    kept = F.filter(F.coalesce(raw, F.array()), lambda e: e.isNotNull())
-    return F.transform(kept, lambda e: F.struct(e[id_field].alias("uid"), e["name"].alias("name")))
+    def typed(entry: Column, key: str, json_type: str, as_type: str) -> Column:
+        value = F.try_variant_get(entry, f"$['{key}']", "variant")
+        return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", as_type))
+
+    kept = F.filter(F.coalesce(raw, F.array()), lambda e: e.isNotNull() & ~F.is_variant_null(e))
+    return F.transform(kept, lambda e: F.struct(typed(e, id_field, "BIGINT", "int").alias("uid"),
+                                                typed(e, "name", "STRING", "string").alias("name")))
 
 
 def with_profile_fields(lines: DataFrame, id_field: str = "uid", line_col: str = "line") -> DataFrame:
     """Add ``uid, gender, name, friends`` and a ``profile_ok`` flag to every line."""
-    parsed = parse_once(lines, F.from_json(F.col(line_col), line_schema(id_field), JSON_OPTIONS), "_p")
+    parsed = parse_once(lines, json_object(F.col(line_col), line_schema(), JSON_OPTIONS), "_p")
     uid = json_integer(F.col("_p.uid"), "int")
     return (parsed.select(*lines.columns, uid.alias("uid"), F.col("_p.gender").alias("gender"),
                           F.col("_p.name").alias("name"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.windows import tumbling_start, window_starts
+from eventide.functions.windows import first_start, last_start, tumbling_start, window_starts
 from eventide.operators.running import running_aggregate, running_sum
 
 SIZE_MS = 30_000
@@ -28,7 +28,8 @@ def assign_windows(df: DataFrame, ts: str = "ts", size_ms: int = SIZE_MS,
 def assign_tumbling(df: DataFrame, ts: str = "ts", size_ms: int = SIZE_MS) -> DataFrame:
     """Add the tumbling window of ``size_ms`` containing ``ts``."""
     start = tumbling_start(F.col(ts), size_ms)
-    return df.withColumn("window_start", start).withColumn("window_end", start + F.lit(size_ms))
+    return (df.withColumn("window_start", start).where("window_start is not null")
+            .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))
 
 
 def windowed(df: DataFrame, keys: list[str], aggs: list[Column], ts: str = "ts",
@@ -74,11 +75,10 @@ def fine_sliding_runs(df: DataFrame, key: str = "guid", ts: str = "ts", value: s
     maximal run of non-empty windows.
     """
     t = F.col(ts)
-    first = t - F.lit(size_ms - 1)
-    first = first + F.pmod(-first, F.lit(slide_ms))
-    after_last = t - F.pmod(t, F.lit(slide_ms)) + F.lit(slide_ms)
+    first, last = first_start(t, size_ms, slide_ms), last_start(t, size_ms, slide_ms)
+    after_last = last + F.lit(slide_ms)
     v = F.col(value).cast("bigint")
-    changes = df.select(
+    changes = df.where(first <= last).select(
         key, F.explode(F.array(
             F.struct(first.alias("p"), F.lit(1).cast("bigint").alias("dn"), v.alias("ds")),
             F.struct(after_last.alias("p"), F.lit(-1).cast("bigint").alias("dn"), (-v).alias("ds")),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators.custom import (expand_rows, keep_rows, key_by, map_value, merge_aggregate,
                                        ordered_fold, process_groups, reduce_groups, row_function)
-from eventide.operators.running import DEFAULT_BUCKET_WIDTH
 from eventide.operators.windows import assign_windows, windowed
 from eventide.plans.actions import VALID_ACTIONS_SQL, WINDOW_LONGEST_ACTION_SQL, load_actions
 from eventide.plans.profiles import VALID_PROFILES_SQL, load_profiles
@@ -69,7 +68,7 @@ def _streak_update(state, row):
     return (n + 1, total + c, c, streak)
 
 
-def custom_ordered_fold(spark: SparkSession, data_dir: str, chunk: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def custom_ordered_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gender in arrival order: profiles so far, friend total, and the current growth streak.
 
     The streak counts consecutive profiles of a gender that each have more
@@ -84,8 +83,7 @@ def custom_ordered_fold(spark: SparkSession, data_dir: str, chunk: int = DEFAULT
         init=lambda: (0, 0, None, 0), update=_streak_update,
         emit=lambda row, st: (row.gender_key, row.gender_missing, row.line_id, row.gender, st[0], st[1], st[3]),
         out_schema=("gender_key string, gender_missing boolean, line_id long, gender string, profiles long, "
-                    "friend_sum long, streak long"),
-        chunk=chunk).drop("gender_key", "gender_missing")
+                    "friend_sum long, streak long")).drop("gender_key", "gender_missing")
 
 
 WINDOW_KEY = ["guid", "window_start", "window_end"]
@@ -145,7 +143,7 @@ def window_reduce_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user window folded into one action by a user combine function (the longest action)."""
     windows = assign_windows(load_actions(spark, data_dir)).select(
         *WINDOW_KEY, "line_id", "event_id", "ts", "page_id", "duration")
-    return reduce_groups(windows, WINDOW_KEY, _longer)
+    return reduce_groups(windows, WINDOW_KEY, "line_id", _longer)
 
 
 # ---------------------------------------------------------------------------

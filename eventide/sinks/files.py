@@ -14,14 +14,19 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.session import has_file, list_folders
 
+# How null is written; an empty text is a pair of quotes.
+NULL_MARK = "\\N"
 CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
+    "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -57,17 +62,34 @@ def read_text_lines(spark: SparkSession, path: str, column: str = "line") -> Dat
     return spark.read.text(latest_version(spark, path)).withColumnRenamed("value", column)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Headerless CSV in a new version, readable unchanged with :func:`read_csv`."""
+def guard_null_marks(df: DataFrame) -> DataFrame:
+    """Text values that look like the null mark, with one more backslash in front."""
+    return df.select(*[F.when(F.col(f.name).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+                       .alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                       for f in df.schema.fields])
+
+
+def _unguard_null_marks(df: DataFrame) -> DataFrame:
+    return df.select(*[F.regexp_replace(f.name, r"^\\(\\+N)\z", "$1").alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
+def write_csv(df: DataFrame, path: str, max_records: int = 1_000_000) -> str:
+    """Headerless CSV in a new version, readable unchanged with :func:`read_csv`.
+
+    Files hold at most ``max_records`` rows, as a file with quoted line breaks is
+    read by one task.
+    """
     target = new_version(path)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    (guard_null_marks(df).write.mode("errorifexists").option("maxRecordsPerFile", str(max_records))
+     .options(**CSV_OPTIONS).csv(target))
     return target
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, versioned: bool = True) -> DataFrame:
     """Read CSV written by this module (the latest version), or a plain CSV folder."""
     source = latest_version(spark, path) if versioned else path
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(source)
+    return _unguard_null_marks(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(source))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

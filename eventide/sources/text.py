@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 def _relative(path_col, folder: str):
     base = os.path.abspath(folder) if "://" not in folder else folder
     base = base.rstrip("/")
-    return F.regexp_replace(path_col, "^.*?\\Q" + base + "/\\E", "")
+    # Spark gives the path as a URI, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "^.*?\\Q" + base + "/\\E", "")
 
 
 def _raw_reader(reader, fmt_options: dict[str, str]):
@@ -54,7 +56,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below ``folder``: ``(src_file, line_no, line)``."""
+    """Every line of every file below ``folder``: ``(src_file, line_no, line)``.
+
+    Spark takes files whose names start with ``_`` or ``.`` for work files and
+    leaves them out.
+    """
     raw = _raw_reader(spark.read, {}).text(folder)
     return number_lines(with_blocks(raw, folder))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.events import EVENT_COLUMNS, event_json, hour_bucket
-from eventide.sinks.files import CSV_OPTIONS
+from eventide.sinks.files import CSV_OPTIONS, guard_null_marks
 from eventide.streaming.runner import with_trigger
 
 EVENT_LOG_SCHEMA = ("guid long, session_id string, event_id string, time_stamp long, "
@@ -40,7 +40,7 @@ def _start(df: DataFrame, fmt: str, out_dir: str, checkpoint: str, trigger: str
 def csv_sink(events: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = "2 seconds") -> StreamingQuery:
     """Headerless CSV (event type, user, info as JSON, session, time), committed every trigger."""
     rows = events.select("event_id", "guid", F.to_json("event_info").alias("event_info"), "session_id", "time_stamp")
-    return _start(rows, "csv", out_dir, checkpoint, trigger, CSV_OPTIONS)
+    return _start(guard_null_marks(rows), "csv", out_dir, checkpoint, trigger, CSV_OPTIONS)
 
 
 def parquet_sink(events: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = "10 seconds") -> StreamingQuery:

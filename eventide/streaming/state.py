@@ -20,6 +20,7 @@ import json
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -30,16 +31,17 @@ _NULL_KEY = "\u0000null"
 
 
 def live_running_sum(stream: DataFrame, key: str, order: list[str], value: str | None, out: str,
-                     output_schema: str, shards: int = 256, timeout: str | None = None) -> DataFrame:
+                     output_schema: str, shards: int | None = None, timeout: str | None = None) -> DataFrame:
     """Every row of ``stream`` with the running sum of ``value`` (count when ``None``) of its ``key``.
 
     State is kept per shard of keys (``pmod(hash(key), shards)``): one Python
     call per shard and micro-batch updates all of the shard's keys at once,
-    instead of one call per key. A shard's state maps each key seen so far to
+    instead of one call per key. There are four shards per shuffle partition
+    unless given; the number is fixed once a checkpoint exists. A shard's state maps each key seen so far to
     its total. With ``timeout`` a shard's state is dropped after that long
     without input.
     """
-    columns = [c.split()[0] for c in output_schema.split(",")]
+    columns = T.StructType.fromDDL(output_schema).fieldNames()
 
     def step(shard, batches, state):
         if state.hasTimedOut:
@@ -58,6 +60,7 @@ def live_running_sum(stream: DataFrame, key: str, order: list[str], value: str |
         yield pdf[columns]
 
     mode = GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout
+    shards = shards or 4 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = stream.withColumn("_shard", F.pmod(F.hash(F.col(key)), F.lit(shards)))
     return sharded.groupBy("_shard").applyInPandasWithState(step, output_schema, "totals string", "append", mode)
 

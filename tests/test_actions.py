@@ -6,9 +6,9 @@ import pytest
 
 from eventide.plans import actions
 
-# The eight timed actions of one user; lines are written as a collector would store them.
-TIMED = ["1,e01,10000,p01,10", "1,e02,11000,p02,20", "1,e02,12000,p03,40", "1,e03,20000,p02,10",
-         "1,e01,21000,p03,50", "1,e04,22000,p04,10", "1,e06,28000,p05,60", "1,e07,30000,p02,10"]
+# Actions of one user, as a collector would store them.
+ACTIONS = ["42,open,4000,home,15", "42,tap,9500,cart,35", "42,tap,16000,list,35", "42,send,26000,cart,5",
+           "42,open,33000,list,80", "42,tap,33500,cart,20", "42,close,47000,home,25"]
 
 
 def write_lines(spark, folder, lines):
@@ -21,7 +21,17 @@ def write_lines(spark, folder, lines):
 
 @pytest.fixture
 def timed_dir(spark, scratch_dir):
-    return write_lines(spark, scratch_dir, TIMED)
+    return write_lines(spark, scratch_dir, ACTIONS)
+
+
+def plain_windows(size=30_000, slide=10_000):
+    """The rows ``(line_id, event_id, ts, page_id, duration)`` of every window start."""
+    found = {}
+    for line_id, line in enumerate(ACTIONS, start=1):
+        _, event_id, ts, page_id, duration = line.split(",")
+        for start in range(int(ts) // slide * slide, int(ts) - size, -slide):
+            found.setdefault(start, []).append((line_id, event_id, int(ts), page_id, int(duration)))
+    return found
 
 
 def by_start(rows, *cols):
@@ -29,79 +39,93 @@ def by_start(rows, *cols):
 
 
 def test_window_counts_and_averages(spark, timed_dir):
+    plain = plain_windows()
     counts = by_start(actions.window_action_count(spark, timed_dir).collect(), "n", "window_end")
-    assert counts == {-10000: (3, 20000), 0: (7, 30000), 10000: (8, 40000), 20000: (5, 50000), 30000: (1, 60000)}
+    assert counts == {s: (len(rows), s + 30_000) for s, rows in plain.items()}
+    assert counts[0] == (4, 30_000) and counts[40_000] == (1, 70_000)
     avgs = by_start(actions.window_avg_duration(spark, timed_dir).collect(), "avg_duration")
-    assert avgs == {-10000: (70 / 3,), 0: (200 / 7,), 10000: (210 / 8,), 20000: (140 / 5,), 30000: (10.0,)}
+    assert avgs == {s: (sum(r[4] for r in rows) / len(rows),) for s, rows in plain.items()}
 
 
 def test_window_max_first_and_longest(spark, timed_dir):
+    plain = plain_windows()
     mx = by_start(actions.window_max_duration(spark, timed_dir).collect(), "max_duration", "first_line_id")
-    assert mx == {-10000: (40, 1), 0: (60, 1), 10000: (60, 1), 20000: (60, 4), 30000: (10, 8)}
+    assert mx == {s: (max(r[4] for r in rows), rows[0][0]) for s, rows in plain.items()}
     longest = by_start(actions.window_longest_action(spark, timed_dir).collect(), "event_id", "ts")
-    assert longest == {-10000: ("e02", 12000), 0: ("e06", 28000), 10000: ("e06", 28000),
-                       20000: ("e06", 28000), 30000: ("e07", 30000)}
+    assert longest == {s: max(rows, key=lambda r: (r[4], -r[0]))[1:3] for s, rows in plain.items()}
+    # Two actions of 35 ms are longest here; the earlier line counts.
+    assert longest[0] == ("tap", 9500)
     first = by_start(actions.window_count_first_action(spark, timed_dir).collect(), "n", "event_id")
-    assert first[20000] == (5, "e03")
+    assert first == {s: (len(rows), rows[0][1]) for s, rows in plain.items()}
+
+
+def test_window_metrics_by_hand(spark, timed_dir):
+    row = next(r for r in actions.window_action_metrics(spark, timed_dir).collect() if r["window_start"] == 20_000)
+    assert tuple(row) == (42, 20_000, 50_000, 4, 130, 32.5, 80, 5)
+    types = {(r["page_id"], r["event_id"]): r["avg_duration"] for r in
+             actions.page_type_window_avg(spark, timed_dir).collect() if r["window_start"] == 10_000}
+    assert types == {("list", "tap"): 35, ("cart", "send"): 5, ("list", "open"): 80, ("cart", "tap"): 20}
+
+
+def test_slide_above_size_leaves_gaps(spark, timed_dir):
+    counts = by_start(actions.window_avg_duration(spark, timed_dir, slide_ms=40_000).collect(), "avg_duration")
+    assert counts == {0: (22.5,), 40_000: (25.0,)}
+
+
+def test_times_at_the_limits_of_64_bits(spark, scratch_dir):
+    top, low = (1 << 63) - 1, -(1 << 63)
+    folder = write_lines(spark, scratch_dir, [f"1,e,{top},p,1", f"1,e,{low},p,1", "1,e,5,p,1",
+                                               f"1,e,{top - 30_000},p,1", f"1,e,{low + 30_000},p,1"])
+    starts = set(by_start(actions.window_action_count(spark, folder).collect(), "n"))
+    assert {-20_000, -10_000, 0} < starts and all(low <= s and s + 30_000 <= top for s in starts)
+    assert actions.window_avg_duration_fine(spark, folder).count() >= 1
 
 
 def test_top_actions_per_user(spark, timed_dir):
-    rows = actions.top_actions_per_user(spark, timed_dir).collect()
     got = {}
-    for r in rows:
-        got.setdefault(r["window_start"], []).append((r["place"], f"{r['event_id']}@{r['ts']}"))
-    assert {k: [x for _, x in sorted(v)] for k, v in got.items()} == {
-        -10000: ["e02@12000", "e02@11000"], 0: ["e06@28000", "e01@21000"],
-        10000: ["e06@28000", "e01@21000"], 20000: ["e06@28000", "e01@21000"], 30000: ["e07@30000"]}
+    for r in actions.top_actions_per_user(spark, timed_dir).collect():
+        got.setdefault(r["window_start"], {})[r["place"]] = r["line_id"]
+    assert got == {s: {i + 1: r[0] for i, r in enumerate(sorted(rows, key=lambda r: (-r[4], r[0]))[:2])}
+                   for s, rows in plain_windows().items()}
 
 
 def test_top_types_per_page(spark, timed_dir):
-    rows = actions.top_types_per_page(spark, timed_dir).collect()
-    assert len(rows) == 23
-    table = {}
-    for r in sorted(rows, key=lambda r: (r["page_id"], r["window_start"], r["place"])):
-        table.setdefault((r["window_start"], r["page_id"]), []).append(f"{r['event_id']}={r['avg_duration']:g}")
-    assert table[(10000, "p02")] == ["e02=20", "e03=10"]
-    assert table[(0, "p03")] == ["e01=50", "e02=40"]
-    assert table[(20000, "p02")] == ["e03=10", "e07=10"]
-    assert table[(30000, "p02")] == ["e07=10"]
+    got = {}
+    for r in actions.top_types_per_page(spark, timed_dir).collect():
+        got.setdefault((r["window_start"], r["page_id"]), {})[r["place"]] = (r["event_id"], r["avg_duration"])
+    assert got[10_000, "cart"] == {1: ("tap", 20), 2: ("send", 5)}
+    assert got[10_000, "list"] == {1: ("open", 80), 2: ("tap", 35)}
+    assert got[40_000, "home"] == {1: ("close", 25)}
+    assert len(got) == sum(len({r[3] for r in rows}) for rows in plain_windows().values())
 
 
 def test_report_lines(spark, timed_dir):
     rows = actions.top_actions_report(spark, timed_dir).collect()
     line = {(r["window_start"], r["place"]): r["line"] for r in rows}
-    assert line[(-10000, 1)] == "窗口start:-10000,窗口end:20000,1,e02,12000,p03,40"
+    assert line[(-20_000, 1)] == "窗口start:-20000,窗口end:10000,42,tap,9500,cart,35"
 
 
 def test_fine_slide_runs_expand_to_windows(spark, timed_dir):
-    runs = actions.window_avg_duration_fine(spark, timed_dir).collect()
-    assert sum((r["last_start"] - r["first_start"]) // 10 + 1 for r in runs) == 5000
-    # Brute force: every 10 ms window start between the first and last action.
-    ts = [10000, 11000, 12000, 20000, 21000, 22000, 28000, 30000]
-    d = [10, 20, 40, 10, 50, 10, 60, 10]
     expanded = {}
-    for r in runs:
-        for s in range(r["first_start"], r["last_start"] + 1, 10):
-            expanded[s] = (r["n"], r["avg_duration"])
-    for s in range(-19990, 30001, 10):
-        inside = [v for t, v in zip(ts, d) if s <= t < s + 30000]
-        if inside:
-            assert expanded[s] == (len(inside), pytest.approx(sum(inside) / len(inside)))
-        else:
-            assert s not in expanded
+    for r in actions.window_avg_duration_fine(spark, timed_dir).collect():
+        for start in range(r["first_start"], r["last_start"] + 1, 10):
+            expanded[start] = (r["n"], r["avg_duration"])
+    plain = plain_windows(slide=10)
+    assert expanded == {s: (len(rows), pytest.approx(sum(r[4] for r in rows) / len(rows))) for s, rows in plain.items()}
 
 
 def test_invalid_lines_are_set_aside(spark, scratch_dir):
     # Made-up dirty lines: short, bad numbers, quoted commas, padded numbers, headers.
     lines = ["5,e01,1000,p1", "5,e01,1000,p1,7,\"x,y\"", "5,e01,1.5e3,p1,7", "5,e01,1000,p1, 7",
              "guid,eventId,timeStamp,pageId,actTimelong", "", "5,e01,1000,p1,2147483648",
-             "+5,e01,-1000,,+7", "5,e01,1000,p1,7,extra"]
+             "+5,e01,-1000,,+7", "5,e01,1000,p1,7,extra", "5,e01,1000,p1,7\n", "5,e01,1000,p1,7\r",
+             "5,e01,1000,p1,7\u2028"]
     folder = write_lines(spark, scratch_dir, lines)
     got = {r["line_id"]: (r["guid"], r["ts"], r["page_id"], r["duration"])
            for r in actions.action_parse(spark, folder).collect()}
     assert got == {2: (5, 1000, "p1", 7), 8: (5, -1000, "", 7), 9: (5, 1000, "p1", 7)}
     bad = {r["line_id"] for r in actions.action_quarantine(spark, folder).collect()}
-    assert bad == {1, 3, 4, 5, 6, 7}
+    assert bad == {1, 3, 4, 5, 6, 7, 10, 11, 12}
 
 
 def test_strict_mode_fails_on_bad_line(spark, scratch_dir):

@@ -43,20 +43,17 @@ def test_window_reduce_matches_longest_action(spark, small_dir):
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
 
 
-def test_reduce_keeps_row_order_for_non_commutative_combine(spark):
-    rows = [(k, i, str(i)) for i in range(50) for k in ("a", "b", None)]
-    df = spark.createDataFrame(rows, "k string, seq long, text string").repartition(5)
+def test_reduce_keeps_row_order_over_many_tasks(spark):
+    rows = [(k, i, str(i)) for i in range(200) for k in ("a", "b", None)]
+    df = spark.createDataFrame(rows, "k string, seq long, text string").repartition(7)
     # Concatenation is associative but not commutative: the result shows whether order was kept.
-    joined = reduce_groups(df.orderBy("seq").coalesce(1), ["k"],
-                           lambda a, b: a.assign(text=a["text"] + "," + b["text"], seq=b["seq"]))
+    joined = reduce_groups(df, ["k"], "seq", lambda a, b: a.assign(text=a["text"] + "," + b["text"], seq=b["seq"]))
     got = {r["k"]: r["text"] for r in joined.collect()}
-    assert got == {k: ",".join(str(i) for i in range(50)) for k in ("a", "b", None)}
+    assert got == {k: ",".join(str(i) for i in range(200)) for k in ("a", "b", None)}
 
 
-def test_ordered_fold_chunks_equal_whole_groups(spark, small_dir):
-    whole = custom.custom_ordered_fold(spark, small_dir, chunk=None)
-    chunked = custom.custom_ordered_fold(spark, small_dir, chunk=37)
-    assert bag(whole.collect()) == bag(chunked.collect())
+def test_ordered_fold_matches_plain_loop(spark, small_dir):
+    folded = custom.custom_ordered_fold(spark, small_dir)
     # Brute force in plain Python over the collected profiles.
     counted = profiles.profile_summary(spark, small_dir).toPandas().sort_values("line_id")
     expect = {}
@@ -67,7 +64,7 @@ def test_ordered_fold_chunks_equal_whole_groups(spark, small_dir):
         streak = streak + 1 if prev is not None and c > prev else 0
         state[row.gender if not pd.isna(row.gender) else None] = (n + 1, total + c, c, streak)
         expect[row.line_id] = (n + 1, total + c, streak)
-    got = {r["line_id"]: (r["profiles"], r["friend_sum"], r["streak"]) for r in chunked.collect()}
+    got = {r["line_id"]: (r["profiles"], r["friend_sum"], r["streak"]) for r in folded.collect()}
     assert got == expect
 
 

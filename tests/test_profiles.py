@@ -1,4 +1,4 @@
-"""Profile parsing and the per-gender running aggregates on the eight sample users."""
+"""Profile parsing and the per-gender running aggregates on a few hand-made users."""
 
 import json
 
@@ -6,16 +6,9 @@ import pytest
 
 from eventide.plans import profiles
 
-SAMPLE = [
-    (1, "male", "ua", [(1, "cc"), (3, "bb")]),
-    (2, "male", "ub", [(2, "aa"), (3, "bb")]),
-    (3, "female", "uc", [(2, "aa")]),
-    (4, "female", "ud", [(3, "bb")]),
-    (5, "male", "ue", [(1, "cc"), (3, "bb")]),
-    (6, "male", "uf", [(2, "aa"), (3, "bb"), (1, "cc")]),
-    (7, "male", "uf", [(2, "aa"), (3, "bb"), (1, "cc"), (4, "dd")]),
-    (8, "male", "xx", [(2, "aa"), (3, "bb"), (1, "cc"), (4, "dd")]),
-]
+USERS = [(31, "x", "Ada", 1), (32, "y", "Bo", 3), (33, "x", "Cy", 4), (34, "x", "Di", 0), (35, "y", "Eve", 3),
+         (36, "x", "Flo", 4), (37, "y", "Gus", 0)]
+PROFILES = [(uid, gender, name, [(900 + i, f"friend {i}") for i in range(n)]) for uid, gender, name, n in USERS]
 
 
 def profile_line(uid, gender, name, friends):
@@ -31,46 +24,57 @@ def write_lines(spark, folder, lines):
 
 @pytest.fixture
 def sample_dir(spark, scratch_dir):
-    return write_lines(spark, scratch_dir, [profile_line(*p) for p in SAMPLE])
+    return write_lines(spark, scratch_dir, [profile_line(*p) for p in PROFILES])
 
 
 def column(rows, *cols):
     return [tuple(r[c] for c in cols) for r in sorted(rows, key=lambda r: r["line_id"])]
 
 
+def running(pick):
+    """``pick`` of each user's gender so far, in line order; rows are ``(uid, gender, name, friends)``."""
+    return [pick([u for u in USERS[:i + 1] if u[1] == USERS[i][1]]) for i in range(len(USERS))]
+
+
 @pytest.mark.parametrize("width", [1 << 20, 2, 3])
 def test_running_sums(spark, sample_dir, width):
     rows = profiles.profile_running_friend_sum(spark, sample_dir, bucket_width=width).collect()
-    assert column(rows, "friend_sum") == [(2,), (4,), (1,), (2,), (6,), (9,), (13,), (17,)]
+    assert column(rows, "friend_sum") == running(lambda seen: (sum(u[3] for u in seen),))
     first = profiles.running_sum_first_fields(spark, sample_dir, bucket_width=width).collect()
-    assert {r["gender"]: r["uid"] for r in first} == {"male": 1, "female": 3}
+    assert {r["gender"]: r["uid"] for r in first} == {"x": 31, "y": 32}
 
 
 @pytest.mark.parametrize("width", [1 << 20, 2])
 def test_running_extremes(spark, sample_dir, width):
+    def largest(seen):
+        return max(u[3] for u in seen)
+
     mx = profiles.running_max_friends(spark, sample_dir, bucket_width=width).collect()
-    assert column(mx, "uid", "max_friends") == [(1, 2), (1, 2), (3, 1), (3, 1), (1, 2), (1, 3), (1, 4), (1, 4)]
+    assert column(mx, "uid", "max_friends") == running(lambda seen: (seen[0][0], largest(seen)))
     first = profiles.running_argmax_first(spark, sample_dir, bucket_width=width).collect()
-    assert column(first, "uid", "friend_count") == [(1, 2), (1, 2), (3, 1), (3, 1), (1, 2), (6, 3), (7, 4), (7, 4)]
+    assert column(first, "uid", "friend_count") == running(
+        lambda seen: next((u[0], u[3]) for u in seen if u[3] == largest(seen)))
     last = profiles.running_argmax_last(spark, sample_dir, bucket_width=width).collect()
-    assert column(last, "uid", "friend_count") == [(1, 2), (2, 2), (3, 1), (4, 1), (5, 2), (6, 3), (7, 4), (8, 4)]
+    assert column(last, "uid", "friend_count") == running(
+        lambda seen: next((u[0], u[3]) for u in reversed(seen) if u[3] == largest(seen)))
     low = profiles.running_argmin_first(spark, sample_dir, bucket_width=width).collect()
-    assert {r["gender"]: (r["uid"], r["friend_count"]) for r in low if r["line_id"] == 8} == {"male": (1, 2)}
+    assert column(low, "uid", "friend_count") == running(
+        lambda seen: next((u[0], u[3]) for u in seen if u[3] == min(v[3] for v in seen)))
     mn = profiles.running_min_friends(spark, sample_dir, bucket_width=width).collect()
-    assert column(mn, "min_friends")[-1] == (2,)
+    assert column(mn, "min_friends") == running(lambda seen: (min(u[3] for u in seen),))
 
 
 def test_flatten_filter_and_totals(spark, sample_dir):
-    assert {r["uid"] for r in profiles.profiles_many_friends(spark, sample_dir).collect()} == {7, 8}
-    assert profiles.profile_friends_flat(spark, sample_dir).count() == 19
+    assert {r["uid"] for r in profiles.profiles_many_friends(spark, sample_dir).collect()} == {33, 36}
+    assert profiles.profile_friends_flat(spark, sample_dir).count() == 15
     totals = {r["gender"]: r["friends"] for r in profiles.friends_per_gender_total(spark, sample_dir).collect()}
-    assert totals == {"male": 17, "female": 2}
-    running = profiles.friends_per_gender_running(spark, sample_dir, bucket_width=3).collect()
-    male = sorted((r["line_id"], r["fpos"], r["n"]) for r in running if r["gender"] == "male")
-    assert [n for _, _, n in male] == list(range(1, 18))
+    assert totals == {"x": 9, "y": 6}
+    counted = profiles.friends_per_gender_running(spark, sample_dir, bucket_width=3).collect()
+    mine = sorted((r["line_id"], r["fpos"], r["n"]) for r in counted if r["gender"] == "x")
+    assert [n for _, _, n in mine] == list(range(1, 10))
     summary = {r["gender"]: r for r in profiles.gender_friend_summary(spark, sample_dir).collect()}
-    assert (summary["male"]["max_first_uid"], summary["male"]["max_last_uid"]) == (7, 8)
-    assert summary["female"]["profiles"] == 2 and summary["male"]["friend_sum"] == 17
+    assert (summary["x"]["max_first_uid"], summary["x"]["max_last_uid"]) == (33, 36)
+    assert summary["y"]["profiles"] == 3 and summary["x"]["friend_sum"] == 9
 
 
 def test_dirty_lines(spark, scratch_dir):
@@ -84,11 +88,17 @@ def test_dirty_lines(spark, scratch_dir):
         '{"uid": 6, "friends": [null, {"fid": 2, "name": "x"}, {"uid": 3}], "city": "Oslo"}',
         '{"uid": 7.5}',
         '{"gender": "male"}',
+        '{"uid": 9} trailing',
+        '{"uid": 10}{"uid": 11}',
+        '{"uid": 12}]',
+        '{"uid": 13}, {"uid": 14}',
+        '{"uid": 15, "friends": [7, {"uid": 1, "name": 5}, {"uid": "2", "name": "x"}, {"uid": 3000000000}]}',
     ]
     folder = write_lines(spark, scratch_dir, lines)
     got = {r["line_id"]: (r["uid"], r["gender"], [tuple(f) for f in r["friends"]])
            for r in profiles.profile_parse(spark, folder).collect()}
-    assert got == {1: (12, " female", []), 6: (6, None, [(None, "x"), (3, None)])}
+    assert got == {1: (12, " female", []), 6: (6, None, [(None, "x"), (3, None)]),
+                   13: (15, None, [(None, None), (1, None), (None, "x"), (None, None)])}
     fid = {r["line_id"]: [tuple(f) for f in r["friends"]]
            for r in profiles.profile_parse(spark, folder, id_field="fid").collect()}
     assert fid[6] == [(2, "x"), (None, None)]

@@ -17,8 +17,17 @@ def stream_of(spark, folder, schema):
         "recursiveFileLookup", "true").parquet(folder)
 
 
-TIMED = ["1,e01,10000,p01,10", "1,e02,11000,p02,20", "1,e02,12000,p03,40", "1,e03,20000,p02,10",
-         "1,e01,21000,p03,50", "1,e04,22000,p04,10", "1,e06,28000,p05,60", "1,e07,30000,p02,10"]
+ACTIONS = ["42,open,4000,home,15", "42,tap,9500,cart,35", "42,tap,16000,list,35", "42,send,26000,cart,5",
+           "42,open,33000,list,80", "42,close,47000,home,25"]
+CLOSING = ["7,end,999000,home,1"]
+
+
+def plain_counts(lines):
+    found = {}
+    for ts in (int(line.split(",")[2]) for line in lines):
+        for start in range(ts // 10_000 * 10_000, ts - 30_000, -10_000):
+            found[start] = found.get(start, 0) + 1
+    return found
 
 
 def run_counts(spark, scratch_dir, batches):
@@ -39,14 +48,16 @@ def run_counts(spark, scratch_dir, batches):
 
 
 def test_windows_close_as_event_time_passes(spark, scratch_dir):
-    got = run_counts(spark, scratch_dir, [TIMED, ["2,e01,999000,p01,1"]])
-    assert {k: v for k, v in got.items() if k < 100000} == {-10000: 3, 0: 7, 10000: 8, 20000: 5, 30000: 1}
+    got = run_counts(spark, scratch_dir, [ACTIONS, CLOSING])
+    assert {k: v for k, v in got.items() if k < 100000} == plain_counts(ACTIONS)
 
 
 def test_late_row_counts_only_in_open_windows(spark, scratch_dir):
-    got = run_counts(spark, scratch_dir, [TIMED, ["1,e01,31000,p01,1"], ["1,e01,15000,p01,1"],
-                                          ["2,e01,999000,p01,1"]])
-    assert {k: v for k, v in got.items() if k < 100000} == {-10000: 3, 0: 7, 10000: 10, 20000: 6, 30000: 2}
+    late = "42,tap,31000,cart,1"
+    got = run_counts(spark, scratch_dir, [ACTIONS, ["42,tap,48000,cart,1"], [late], CLOSING])
+    expected = plain_counts([*ACTIONS, "42,tap,48000,cart,1", late])
+    expected[10_000] -= 1  # had ended before the late action came
+    assert {k: v for k, v in got.items() if k < 100000} == expected
 
 
 def test_running_sum_survives_restart(spark, scratch_dir):
@@ -97,7 +108,8 @@ def test_tumbling_word_count_on_recorded_arrival(spark, scratch_dir):
 def test_live_top_actions_emit_closed_windows(spark, scratch_dir):
     watch, out, ck = (os.path.join(scratch_dir, p) for p in ("watch", "out", "ck"))
     os.makedirs(watch)
-    batches = [TIMED, ["2,e01,999000,p01,1"], ["3,e01,999001,p01,1"]]
+    # The third batch is late, but two of its windows are still open; it is the longest action there.
+    batches = [ACTIONS, ["42,tap,48000,cart,1"], ["42,late,31000,cart,99"], CLOSING, ["8,end,1999000,home,1"]]
     line_id = 0
     for i, lines in enumerate(batches):
         rows = []
@@ -110,11 +122,11 @@ def test_live_top_actions_emit_closed_windows(spark, scratch_dir):
              .trigger(availableNow=True).start())
         run(q)
     got = {}
-    for r in spark.read.parquet(out).where("guid = 1").collect():
-        got.setdefault(r["window_start"], []).append((r["place"], f"{r['event_id']}@{r['ts']}"))
-    assert {k: [x for _, x in sorted(v)] for k, v in got.items()} == {
-        -10000: ["e02@12000", "e02@11000"], 0: ["e06@28000", "e01@21000"],
-        10000: ["e06@28000", "e01@21000"], 20000: ["e06@28000", "e01@21000"], 30000: ["e07@30000"]}
+    for r in spark.read.parquet(out).where("guid = 42").collect():
+        got.setdefault(r["window_start"], {})[r["place"]] = r["event_id"]
+    assert got == {-20_000: {1: "tap", 2: "open"}, -10_000: {1: "tap", 2: "tap"}, 0: {1: "tap", 2: "tap"},
+                   10_000: {1: "open", 2: "tap"}, 20_000: {1: "late", 2: "open"}, 30_000: {1: "late", 2: "open"},
+                   40_000: {1: "close", 2: "tap"}}
 
 
 def test_continuous_parquet_and_bucketed_sinks(spark, scratch_dir):
@@ -175,5 +187,5 @@ def test_record_copy_resumes_without_duplicates(spark, scratch_dir):
 
 
 def test_only_closed_windows_are_emitted(spark, scratch_dir):
-    got = run_counts(spark, scratch_dir, [TIMED])
-    assert got == {-10000: 3, 0: 7}
+    got = run_counts(spark, scratch_dir, [ACTIONS])
+    assert got == {start: n for start, n in plain_counts(ACTIONS).items() if start + 30_000 <= 47_000}

@@ -6,7 +6,7 @@ import pytest
 
 from eventide.plans import words
 
-WC = ["a a a a b b b c", "d e d d f", "c d", "c c c", "d d d"]
+TEXT = ["oak elm oak", "elm ash oak fir oak", "fir", "ash oak elm elm"]
 
 
 def write_lines(spark, folder, lines, seconds=None):
@@ -26,11 +26,11 @@ def tokens_of(rows):
 
 
 def test_batch_and_running_counts(spark, scratch_dir):
-    folder = write_lines(spark, scratch_dir, WC)
+    folder = write_lines(spark, scratch_dir, TEXT)
     final = {r["word"]: r["n"] for r in words.batch_word_count(spark, folder).collect()}
-    assert final == {"a": 4, "b": 3, "c": 5, "d": 7, "e": 1, "f": 1}
+    assert final == {"oak": 5, "elm": 4, "ash": 2, "fir": 2}
     running = words.running_word_count(spark, folder, bucket_width=2).collect()
-    assert len(running) == 21
+    assert len(running) == 13
     per_word = {}
     for r in sorted(running, key=lambda r: (r["line_id"], r["pos"])):
         per_word.setdefault(r["word"], []).append(r["n"])
