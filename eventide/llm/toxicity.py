@@ -44,11 +44,11 @@ class ToxicityModel:
 
 
 def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   max_rows: int = 20_000, max_features: int = 4096, least_z: float = 5.0, swap_penalty: float = 1.0,
+                   max_rows: int | None = 20_000, max_features: int = 4096, least_z: float = 5.0, swap_penalty: float = 1.0,
                    identity_terms: list[list[str]] | None = None) -> ToxicityModel:
     """Fit the classifier on labelled texts (label 1: toxic, 0: not).
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of the text, and
+    At most ``max_rows`` labelled rows are used (None: all), chosen by a hash of the text, and
     the ``max_features`` words and word beginnings that tell the classes apart
     best, by at least ``least_z`` standard errors. Rows with a null text or label are left out; without any usable rows
     every score is near 0. ``swap_penalty`` weighs the score differences between
@@ -56,7 +56,9 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     """
     terms = IDENTITY_TERMS if identity_terms is None else identity_terms
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)").orderBy(F.xxhash64("text"), "label").limit(max_rows)
+    rows = rows.where("text is not null and label in (0, 1)")
+    if max_rows is not None:
+        rows = rows.orderBy(F.xxhash64("text"), "label").limit(max_rows)
     rows = materialize(_encode(rows, terms), "toxicity_features")
     total = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
@@ -134,7 +136,7 @@ def train_on_folder(docs: DataFrame, data_dir: str, max_rows: int = 20_000) -> T
     labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet")
     labels = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     some = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
-    return train_toxicity(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"), max_rows=max_rows)
+    return train_toxicity(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"), max_rows=None)
 
 
 def _slot(features: np.ndarray) -> np.ndarray:
