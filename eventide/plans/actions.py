@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.actions import invalid_actions, parse_actions
+from eventide.functions.windows import instant
+from eventide.operators.actions import invalid_actions, parse_actions, with_action_fields
 from eventide.operators.running import running_aggregate, running_count, running_sum
 from eventide.operators.topk import render_template, top_k
 from eventide.operators.windows import (assign_windows, duration_total, exact_average,
                                         fine_sliding_runs, first_arrived, longest_first_arrived,
                                         windowed)
+from eventide.session import new_work_dir
+from eventide.sinks.files import read_parquet, write_parquet, write_text, write_with_quarantine
 from eventide.sources.tables import read_table
 
 ACTION_FIELDS = ["event_id", "ts", "page_id", "duration"]
@@ -32,10 +35,19 @@ def load_actions(spark: SparkSession, data_dir: str, keep=("line_id",)) -> DataF
     return parse_actions(read_table(spark, data_dir, "action_lines"), keep=keep)
 
 
-def action_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Typed actions, one per valid line, with the event time as a timestamp."""
-    return parse_actions(read_table(spark, data_dir, "action_lines"), strict=strict,
-                         with_event_time=True)
+def action_parse(spark: SparkSession, data_dir: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Typed actions, one per valid line, with the event time as a timestamp.
+
+    Strict mode fails on an invalid line. Otherwise lines are parsed once and
+    written below ``out_dir``, invalid ones with their text in a quarantine.
+    """
+    lines = read_table(spark, data_dir, "action_lines")
+    if strict:
+        return parse_actions(lines, strict=True, with_event_time=True)
+    parsed = with_action_fields(lines).withColumn("event_time", instant(F.col("ts"))).select(
+        "line_id", "guid", "event_id", "ts", "event_time", "page_id", "duration", "line", "action_ok")
+    valid, _ = write_with_quarantine(parsed, "action_ok", out_dir or new_work_dir(spark, "actions"), "line")
+    return valid.drop("line", "action_ok")
 
 
 def action_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +124,11 @@ def top_types(averages: DataFrame, k: int = 2) -> DataFrame:
     return ranked.select("page_id", "window_start", "window_end", "place", "event_id", "avg_duration")
 
 
-def top_types_per_page(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    """Flagship job: per page and sliding window, the k event types with the longest average."""
-    return top_types(page_type_averages(load_actions(spark, data_dir, keep=())), k)
+def top_types_per_page(spark: SparkSession, data_dir: str, k: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Flagship job: per page and sliding window, the k event types with the longest average, as written to a table."""
+    out_dir = out_dir or new_work_dir(spark, "top_types")
+    write_parquet(top_types(page_type_averages(load_actions(spark, data_dir, keep=())), k), out_dir)
+    return read_parquet(spark, out_dir)
 
 
 def ranked_actions(actions: DataFrame, k: int = 2) -> DataFrame:
@@ -130,11 +144,19 @@ def top_actions_per_user(spark: SparkSession, data_dir: str, k: int = 2) -> Data
 
 
 def top_actions_report(spark: SparkSession, data_dir: str, k: int = 2,
-                       template: str = REPORT_TEMPLATE) -> DataFrame:
-    """The ranked actions rendered as report lines with the window bounds in ms."""
+                       template: str = REPORT_TEMPLATE, out_dir: str | None = None) -> DataFrame:
+    """The ranked actions rendered as report lines with the window bounds in ms.
+
+    Below ``out_dir`` they are written as a table and, in ``lines``, as text.
+    """
+    out_dir = out_dir or new_work_dir(spark, "top_actions_report")
     ranked = ranked_actions(load_actions(spark, data_dir), k)
     values = {c: F.col(c) for c in ["window_start", "window_end", "guid", *ACTION_FIELDS]}
-    return ranked.select("guid", "window_start", "place", render_template(template, values).alias("line"))
+    lines = ranked.select("guid", "window_start", "place", render_template(template, values).alias("line"))
+    write_parquet(lines, f"{out_dir}/rows")
+    report = read_parquet(spark, f"{out_dir}/rows")
+    write_text(report.select("line"), f"{out_dir}/lines")
+    return report
 
 
 def window_avg_duration_fine(spark: SparkSession, data_dir: str, slide_ms: int = 10) -> DataFrame:

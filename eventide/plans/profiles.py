@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.profiles import (flatten_friends, friend_count, invalid_profiles, many_friends,
-                                         parse_profiles, summarize)
+                                         parse_profiles, summarize, with_profile_fields)
 from eventide.operators.running import (DEFAULT_BUCKET_WIDTH, running_aggregate, running_count,
                                         running_max, running_min, running_sum)
+from eventide.session import new_work_dir
+from eventide.sinks.files import write_with_quarantine
 from eventide.sources.tables import read_table
 
 
@@ -26,9 +28,18 @@ def load_profiles(spark: SparkSession, data_dir: str, id_field: str = "uid") ->
 
 
 def profile_parse(spark: SparkSession, data_dir: str, id_field: str = "uid",
-                  strict: bool = False) -> DataFrame:
-    """Typed nested profiles, one per valid line."""
-    return parse_profiles(read_table(spark, data_dir, "profile_lines"), id_field=id_field, strict=strict)
+                  strict: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Typed nested profiles, one per valid line.
+
+    Strict mode fails on an invalid line. Otherwise lines are parsed once and
+    written below ``out_dir``, invalid ones with their text in a quarantine.
+    """
+    lines = read_table(spark, data_dir, "profile_lines")
+    if strict:
+        return parse_profiles(lines, id_field=id_field, strict=True)
+    valid, _ = write_with_quarantine(with_profile_fields(lines, id_field), "profile_ok",
+                                     out_dir or new_work_dir(spark, "profiles"), "line")
+    return valid.select("line_id", "uid", "gender", "name", "friends")
 
 
 def profiles_many_friends(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

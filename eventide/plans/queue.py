@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.events import event_json, hour_bucket, invalid_events, parse_events
+from eventide.operators.events import (EVENT_COLUMNS, event_json, hour_bucket, invalid_events, parse_events,
+                                       with_event_fields)
 from eventide.operators.windows import windowed
 from eventide.session import new_work_dir
-from eventide.sinks.files import read_bucketed_lines, write_bucketed_lines
+from eventide.sinks.files import read_bucketed_lines, write_bucketed_lines, write_with_quarantine
 from eventide.sources.queue import Offsets, select_offsets
 from eventide.sources.tables import read_table
 
@@ -36,9 +37,15 @@ def queue_bounded_backfill(spark: SparkSession, data_dir: str, starting: Offsets
     return select_offsets(stored_records(spark, data_dir), starting, ending)
 
 
-def queue_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed app events from the record payloads; invalid records are left out."""
-    return parse_events(stored_records(spark, data_dir))
+def queue_event_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed app events from the record payloads, parsed once and written below ``out_dir``.
+
+    Invalid records go to a quarantine there, with their payload.
+    """
+    record = ["topic", "queue_partition", "record_offset"]
+    parsed = with_event_fields(stored_records(spark, data_dir)).select(*record, *EVENT_COLUMNS, "payload", "event_ok")
+    valid, _ = write_with_quarantine(parsed, "event_ok", out_dir or new_work_dir(spark, "queue_events"), "payload")
+    return valid.select(*record, *EVENT_COLUMNS)
 
 
 def queue_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from eventide.operators.windows import assign_windows
 from eventide.plans.actions import load_actions
 from eventide.plans.profiles import load_profiles
 from eventide.session import new_work_dir
-from eventide.sinks.files import read_parquet, write_parquet
+from eventide.sinks.files import write_parquet
 from eventide.sources.tables import read_table
 
 DAY_MS = 86_400_000
@@ -124,8 +124,8 @@ def queue_clean_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     events = (parsed.where("event_ok").groupBy("topic", "msg_key", "payload")
               .agg(F.min_by(F.struct("queue_partition", "record_offset", *fields), stored).alias("e"))
               .select("topic", "e.*").withColumn("event_day", day_of(F.col("time_stamp"))))
-    write_parquet(events, f"{out_dir}/events", partition_by=["event_day"])
-    return read_parquet(spark, f"{out_dir}/events").select(*record, F.col("event_day").cast("long"), *fields)
+    written = write_parquet(events, f"{out_dir}/events", partition_by=["event_day"])
+    return spark.read.schema(events.schema).parquet(written).select(*record, "event_day", *fields)
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

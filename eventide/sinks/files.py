@@ -105,6 +105,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, path))
 
 
+def write_with_quarantine(parsed: DataFrame, ok: str, path: str, raw: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed rows once, split by the flag ``ok``; returns the valid and the invalid ones as written.
+
+    Valid rows do not keep the text they were parsed from, the column ``raw``.
+    """
+    kept = parsed.withColumn(raw, F.when(~F.col(ok), F.col(raw)))
+    written = parsed.sparkSession.read.schema(kept.schema).parquet(write_parquet(kept, path, partition_by=[ok]))
+    return written.where(ok), written.where(~F.col(ok))
+
+
 def write_bucketed_lines(df: DataFrame, path: str, bucket: str = "bucket", line: str = "line",
                          max_records: int | None = None) -> str:
     """Text lines in one folder per bucket value, at most ``max_records`` lines per file.
