@@ -25,6 +25,7 @@ PROJECTIONS = 6
 BUCKET_WIDTH = 1.0
 BLOCK = 1024
 SEED = 20240611
+_NO_LINKS = pd.DataFrame({"id": [], "partner": [], "n": []})
 
 
 def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -109,6 +110,12 @@ def _compare(keyed: DataFrame, cosine: float) -> DataFrame:
                      "block", "first_id", "copies", "v", "buckets"))
     item = ["table", "bucket", "x", "y"]
 
+    def links(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Most buckets hold no links; an empty frame for each would cost more than the comparison.
+        found = _links_of_item(pd.concat(held), cosine)
+        if len(found):
+            yield found
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for frame in frames:
@@ -116,11 +123,11 @@ def _compare(keyed: DataFrame, cosine: float) -> DataFrame:
             for first, last in pairwise([0, *changes, len(frame)]):
                 part = frame.iloc[first:last]
                 if held and tuple(held[0][item].iloc[0]) != tuple(part[item].iloc[0]):
-                    yield _links_of_item(pd.concat(held), cosine)
+                    yield from links(held)
                     held = []
                 held.append(part)
         if held:
-            yield _links_of_item(pd.concat(held), cosine)
+            yield from links(held)
 
     return items.repartition(*item).sortWithinPartitions(*item).mapInPandas(run, "id long, partner long, n long")
 
@@ -137,6 +144,8 @@ def _links_of_item(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     a, b = left[a], right[b]
     if x == y:
         a, b = a[a < b], b[a < b]
+    if not len(a):
+        return _NO_LINKS
     buckets = np.stack(rows["buckets"].to_numpy())
     met = np.zeros(len(a), dtype=bool)
     for earlier in range(int(table)):
