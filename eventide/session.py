@@ -2,9 +2,9 @@
 
 Jobs that write files and read them back, streaming checkpoints and lineage
 cuts all need a folder that every executor can reach. On a cluster that is the
-folder named by ``spark.checkpoint.dir``; this module reads it from the session
-and only falls back to a folder under the session's warehouse directory when
-the setting is absent (local runs and tests).
+folder named by ``spark.checkpoint.dir``; without it a cluster job fails with a
+clear error. Only a session on a single machine falls back to a folder under
+its warehouse directory.
 """
 
 from __future__ import annotations
@@ -52,13 +52,15 @@ def _strip_file_scheme(path: str) -> str:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it. Otherwise a
-    ``_eventide`` folder below the warehouse directory is registered as the
-    checkpoint directory, so ``DataFrame.checkpoint()`` works too.
+    Uses ``spark.checkpoint.dir``, which a cluster has to set. On a single machine
+    without it, a ``_eventide`` folder below the warehouse directory is registered
+    as the checkpoint directory, so ``DataFrame.checkpoint()`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not _one_machine(spark):
+        if not root:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        return root.rstrip("/")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = _strip_file_scheme(warehouse).rstrip("/") + "/_eventide"
@@ -66,10 +68,14 @@ def shared_root(spark: SparkSession) -> str:
     return _strip_file_scheme(root).rstrip("/")
 
 
+def _one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below :func:`shared_root`, unique to this run."""
+    """A fresh folder below :func:`shared_root`, unique to this run; on a cluster the first write creates it."""
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if _one_machine(spark) and "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
 

@@ -1,91 +1,100 @@
-"""Keyed running state on streams: one output row per input row, or one current row per key.
-
-``live_running_sum`` keeps each key's total in Spark's state store (grouped
-into shards of keys) and emits every input row with its key's total so far; rows of a key inside one
-micro-batch are applied in arrival order, and micro-batches follow arrival
-order when the source delivers files or offsets in order. The micro-batch size
-(``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger`` on the source) bounds what
-one key's task handles at a time. State never expires unless a timeout is
-given.
-
-``latest_per_key`` keeps the current row of every key of an updating
-aggregation: each micro-batch writes only the keys it changed, and readers
-take each key's row from its latest batch.
+"""Keyed state of live jobs, kept in files: the current row of every key, and running sums.
+
+A keyed table takes from each micro-batch the rows of the keys that it changed.
+Batches are grouped into generations, and a generation starts with a copy of
+every key's current row. A reader takes one generation, so reading does not slow
+down with the number of past batches.
+
+A running sum writes every input row with its key's total so far. Inside a
+micro-batch a busy key is spread over tasks as in a backfill, and its total from
+earlier batches counts as the key's first row. Totals are stored per batch, so a
+batch that is repeated after a failure finds the same ones.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from eventide.streaming.runner import read_batches, start_batches, with_trigger, write_batch
-
-
-_NULL_KEY = "\u0000null"
 
-
-def live_running_sum(stream: DataFrame, key: str, order: list[str], value: str | None, out: str,
-                     output_schema: str, shards: int | None = None, timeout: str | None = None) -> DataFrame:
-    """Every row of ``stream`` with the running sum of ``value`` (count when ``None``) of its ``key``.
-
-    State is kept per shard of keys (``pmod(hash(key), shards)``): one Python
-    call per shard and micro-batch updates all of the shard's keys at once,
-    instead of one call per key. There are four shards per shuffle partition
-    unless given; the number is fixed once a checkpoint exists. A shard's state maps each key seen so far to
-    its total. With ``timeout`` a shard's state is dropped after that long
-    without input.
-    """
-    columns = T.StructType.fromDDL(output_schema).fieldNames()
-
-    def step(shard, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        totals = dict(json.loads(state.get[0])) if state.exists else {}
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        names = pdf[key].map(lambda k: _NULL_KEY if k is None or (isinstance(k, float) and k != k) else str(k))
-        inc = pdf[value].astype("int64") if value else pd.Series(1, index=pdf.index, dtype="int64")
-        before = names.map(lambda n: totals.get(n, 0)).astype("int64")
-        pdf[out] = inc.groupby(names.values).cumsum() + before
-        totals.update(pdf.groupby(names.values)[out].last().astype("int64").to_dict())
-        state.update((json.dumps([[k, int(v)] for k, v in totals.items()]),))
-        if timeout:
-            state.setTimeoutDuration(timeout)
-        yield pdf[columns]
-
-    mode = GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout
-    shards = shards or 4 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sharded = stream.withColumn("_shard", F.pmod(F.hash(F.col(key)), F.lit(shards)))
-    return sharded.groupBy("_shard").applyInPandasWithState(step, output_schema, "totals string", "append", mode)
-
-
-def upsert_log_sink(updates: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Write each micro-batch of an update-mode aggregation to its own batch folder."""
+from eventide.operators.running import DEFAULT_BUCKET_WIDTH, running_aggregate, running_sum
+from eventide.session import list_folders
+from eventide.streaming.runner import committed_batches, read_batches, start_batches, with_trigger, write_batch
+
+BATCHES_PER_GENERATION = 32
+_START = -1
+_BEFORE_ALL_ROWS = -(1 << 62)
+
+
+def put_rows(changes: DataFrame, table_dir: str, keys: list[str], batch_id: int) -> None:
+    """Store the new rows of the keys that a micro-batch changed."""
+    spark = changes.sparkSession
+    generation = _generation_dir(table_dir, batch_id // BATCHES_PER_GENERATION)
+    if not committed_batches(spark, generation):
+        current = latest_per_key(spark, table_dir, keys, before=batch_id)
+        if current is not None:
+            write_batch(current, generation, _START)
+    write_batch(changes, generation, batch_id)
+
+
+def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str],
+                   before: int | None = None) -> DataFrame | None:
+    """The current row of every key, or the one it had before a batch; None while there is none."""
+    last = None if before is None else _generation_dir(table_dir, before // BATCHES_PER_GENERATION)
+    for name in reversed(list_folders(spark, table_dir, "generation=")):
+        folder = f"{table_dir.rstrip('/')}/{name}"
+        if last is not None and folder > last:
+            continue
+        if not committed_batches(spark, folder):
+            continue
+        rows = read_batches(spark, folder, keep_batch_id=True)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+        return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+    return None
+
+
+def upsert_sink(updates: DataFrame, table_dir: str, keys: list[str], checkpoint: str,
+                trigger: str | None = None) -> StreamingQuery:
+    """Keep the current row of every key of an updating aggregation; read it with :func:`latest_per_key`."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        put_rows(batch, table_dir, keys, batch_id)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The current row of every key: the one from the latest batch that changed it."""
-    df = read_batches(spark, out_dir, keep_batch_id=True)
-    value_cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (df.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-              .select(*keys, *value_cols))
+def start_running_sum(stream: DataFrame, key: str, order: list[str], value: str | None, out: str, out_dir: str,
+                      checkpoint: str, trigger: str | None = None,
+                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
+    """Write every row of ``stream`` with ``out``, the running sum of ``value`` (count when None) of its ``key``.
 
+    ``order[0]`` is a long arrival position. Rows of a micro-batch are summed in
+    ``order``, after all earlier batches. A null key is a key of its own and a null
+    value adds nothing. Totals never expire; they are kept in the checkpoint folder.
+    Read the rows with :func:`eventide.streaming.runner.read_batches`.
+    """
+    totals_dir = f"{checkpoint.rstrip('/')}/running_totals"
+    amount = F.coalesce(F.col(value).cast("bigint"), F.lit(0)) if value else F.lit(1)
 
-def start_running(df: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Append the rows of a running-state stream to ``out_dir`` (exactly once per batch)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
-
-    return start_batches(df, handle, checkpoint, trigger)
+        batch.persist()
+        rows = batch.select("*", amount.cast("bigint").alias("_amount"), F.lit(False).alias("_earlier"))
+        totals = latest_per_key(batch.sparkSession, totals_dir, [key], before=batch_id)
+        if totals is not None:
+            present = batch.select(F.col(key).alias("_present")).distinct()
+            earlier = totals.join(present, F.col(key).eqNullSafe(F.col("_present")), "left_semi").select(
+                key, F.lit(_BEFORE_ALL_ROWS).alias(order[0]), F.col("total").alias("_amount"),
+                F.lit(True).alias("_earlier"))
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        running = running_aggregate(rows, [key], order, [running_sum(out, F.col("_amount"))], bucket_width)
+        write_batch(running.where("not _earlier").drop("_amount", "_earlier"), out_dir, batch_id)
+        put_rows(rows.groupBy(key).agg(F.sum("_amount").alias("total")), totals_dir, [key], batch_id)
+        batch.unpersist()
+
+    return start_batches(stream, handle, checkpoint, trigger)
+
+
+def _generation_dir(table_dir: str, generation: int) -> str:
+    return f"{table_dir.rstrip('/')}/generation={generation:010d}"

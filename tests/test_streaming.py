@@ -60,36 +60,63 @@ def test_late_row_counts_only_in_open_windows(spark, scratch_dir):
     assert {k: v for k, v in got.items() if k < 100000} == expected
 
 
-def test_running_sum_survives_restart(spark, scratch_dir):
+def test_running_sum_survives_restart(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_GENERATION", 2)
     watch, out, ck = (os.path.join(scratch_dir, p) for p in ("watch", "out", "ck"))
     os.makedirs(watch)
     schema = "line_id long, g string, c long"
     rows = [(i, ["a", "b", None][i % 3], i) for i in range(1, 31)]
+    rows[12] = (13, "only here", None)
     for part in range(3):
         drop(spark, watch, f"p{part}", rows[part * 10:(part + 1) * 10], schema)
-        running = state.live_running_sum(stream_of(spark, watch, schema), "g", ["line_id"], "c", "total",
-                                         "line_id long, g string, total long")
-        run(state.start_running(running, out, ck))
+        run(state.start_running_sum(stream_of(spark, watch, schema), "g", ["line_id"], "c", "total", out, ck,
+                                    bucket_width=4))
     got = {r["line_id"]: r["total"] for r in read_batches(spark, out).collect()}
     expect, totals = {}, {}
     for line_id, g, c in rows:
-        totals[g] = totals.get(g, 0) + c
+        totals[g] = totals.get(g, 0) + (c or 0)
         expect[line_id] = totals[g]
     assert got == expect
 
 
-def test_latest_row_per_key(spark, scratch_dir):
+def test_latest_row_per_key(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_GENERATION", 2)
     watch, out, ck = (os.path.join(scratch_dir, p) for p in ("watch", "out", "ck"))
     os.makedirs(watch)
     schema = "k string, v long"
     for part, rows in enumerate([[("a", 1), ("b", 2)], [("a", 5)], [(None, 7), ("b", 1)]]):
         drop(spark, watch, f"p{part}", rows, schema)
         updates = stream_of(spark, watch, schema).groupBy("k").agg(F.sum("v").alias("total"))
-        run(state.upsert_log_sink(updates, out, ck))
+        run(state.upsert_sink(updates, out, ["k"], ck))
     got = {r["k"]: r["total"] for r in state.latest_per_key(spark, out, ["k"]).collect()}
     assert got == {"a": 6, "b": 3, None: 7}
 
 
+def test_repeated_batch_changes_nothing(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_GENERATION", 2)
+    table = os.path.join(scratch_dir, "table")
+    for batch_id, rows in [(0, [("a", 1)]), (1, [("b", 2)]), (2, [("a", 3)]), (2, [("a", 3)]), (3, [("c", 4)])]:
+        state.put_rows(spark.createDataFrame(rows, "k string, v long"), table, ["k"], batch_id)
+    read = [None if t is None else {r["k"]: r["v"] for r in t.collect()}
+            for t in (state.latest_per_key(spark, table, ["k"], before=b) for b in (2, 3, None))]
+    assert read == [{"a": 1, "b": 2}, {"a": 3, "b": 2}, {"a": 3, "b": 2, "c": 4}]
+
+
+def test_live_average_per_arrival_window(spark, scratch_dir):
+    import datetime as dt
+
+    watch, out, ck = (os.path.join(scratch_dir, p) for p in ("watch", "out", "ck"))
+    os.makedirs(watch)
+    t0 = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    schema = "line_id long, arrived_at timestamp, line string"
+    drop(spark, watch, "p0", [(i, t0 + dt.timedelta(seconds=9 * i), line) for i, line in enumerate(ACTIONS)], schema)
+    averages = windows.live_tumbling_avg_duration(stream_of(spark, watch, schema), time_col="arrived_at")
+    run(state.upsert_sink(averages, out, ["guid", "window_start"], ck))
+    got = {r["window_start"].second: (r["n"], float(r["avg_duration"]))
+           for r in state.latest_per_key(spark, out, ["guid", "window_start"]).collect()}
+    assert got == {0: (4, 22.5), 30: (2, 52.5)}
+
+
 def test_tumbling_word_count_on_recorded_arrival(spark, scratch_dir):
     import datetime as dt
 
@@ -99,7 +126,7 @@ def test_tumbling_word_count_on_recorded_arrival(spark, scratch_dir):
     schema = "line_id long, arrived_at timestamp, line string"
     drop(spark, watch, "p0", [(1, t0, "a b"), (2, t0 + dt.timedelta(seconds=6), "a")], schema)
     counts = windows.live_tumbling_word_count(stream_of(spark, watch, schema), time_col="arrived_at")
-    run(state.upsert_log_sink(counts, out, ck))
+    run(state.upsert_sink(counts, out, ["window_start", "window_end", "word"], ck))
     got = {(r["window_start"].second, r["word"]): r["n"]
            for r in state.latest_per_key(spark, out, ["window_start", "window_end", "word"]).collect()}
     assert got == {(0, "a"): 1, (0, "b"): 1, (5, "a"): 1}
