@@ -18,22 +18,18 @@ LINE_START = r"(?<=\n|[.!?] )"
 NO_ID = (1 << 63) - 1
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_chars: int = 40) -> DataFrame:
-    """The line positions to remove, ``(id, text_hash, covered)``, one row per text that has any.
-
-    The first occurrence of a window is the one with the smallest id (none comes
-    last), then the smallest position. White space around a line does not count.
-    Windows of fewer than ``min_chars`` characters are left out, as short phrases
-    repeat by chance.
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The runs of lines that repeat earlier ones, ``(id, text_hash, runs)``, one row per text that has any.
+
+    Runs are ``(first, last)`` line positions, in order, and join all repeated
+    windows that touch or overlap. The first occurrence of a window is the one
+    with the smallest id (none comes last), then the smallest position. White
+    space around a line does not count.
     """
-    trimmed = F.transform(_lines(F.col(text_col)), lambda x: F.trim(x, F.lit(" \t\r\n")))
-    lines = F.transform(trimmed, lambda x: F.struct(F.xxhash64(x).alias("h"), F.length(x).alias("n")))
+    lines = F.transform(_lines(F.col(text_col)), lambda x: F.xxhash64(F.trim(x, F.lit(" \t\r\n"))))
     texts = docs.select(*_key(docs, id_col, text_col), _once(lines).alias("lines")).where("size(lines) >= 3")
-    windows = F.expr("""
-        filter(transform(sequence(0, size(lines) - 3), i -> struct(i as at,
-            xxhash64(lines[i].h, lines[i + 1].h, lines[i + 2].h) as window,
-            lines[i].n + lines[i + 1].n + lines[i + 2].n as n)), w -> w.n >= %d)""" % min_chars)
+    windows = F.expr("""transform(sequence(0, size(lines) - 3),
+        i -> struct(i as at, xxhash64(lines[i], lines[i + 1], lines[i + 2]) as window))""")
     windows = materialize(texts.select("id", "text_hash", F.explode(windows).alias("w"))
                           .select("id", "text_hash", "w.at", "w.window"), "line_windows")
     common = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1")
@@ -42,30 +38,36 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = (repeats.where("id = first_id").withColumn("turn", F.row_number().over(in_first)).where("turn > 1")
              .drop("turn"))
     later = repeats.where("id > first_id").unionByName(again)
-    covered = F.array_distinct(F.flatten(F.collect_list(F.array("at", F.col("at") + 1, F.col("at") + 2))))
-    return later.groupBy("id", "text_hash").agg(covered.alias("covered"))
+    places = later.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    return places.select("id", "text_hash", F.expr("""zip_with(
+        filter(at, (x, i) -> i = 0 or x > at[i - 1] + 3), filter(at, (x, i) -> i = size(at) - 1 or at[i + 1] > x + 3),
+        (x, y) -> struct(x as first, y + 2 as last))""").alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_chars: int = 40, keep_emptied: bool = True) -> DataFrame:
     """``docs`` without the lines that repeat an earlier passage, all columns kept.
 
+    A repeated run of fewer than ``min_chars`` characters stays, as short phrases
+    repeat by chance; white space counts as one character between words.
+
     A text that is wholly repeated becomes empty, or its row goes if
     ``keep_emptied`` is false. Null stays null, and a text of fewer than three
     lines stays as it is. Rows that are equal in id and text are one document and
     are cut alike.
     """
-    covered = repeated_lines(docs, id_col, text_col, min_chars).select(F.struct("*").alias("__repeats"))
+    repeats = repeated_lines(docs, id_col, text_col).select(F.struct("*").alias("__repeats"))
     key = _key(docs, id_col, text_col)
-    lines = _lines(F.col(text_col))
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__repeats.covered")),
-                       lambda i: F.get(F.col("__lines"), i))
-    cut = docs.join(covered, (key[0] == F.col("__repeats.id")) & (key[1] == F.col("__repeats.text_hash")), "left")
-    cut = cut.withColumn("__lines", _once(F.when(F.col("__repeats").isNotNull(), lines)))
-    text = F.when(F.col("__repeats").isNull(), F.col(text_col)).otherwise(F.array_join(left, ""))
-    cut = cut.withColumn(text_col, text)
+    cut = docs.join(repeats, (key[0] == F.col("__repeats.id")) & (key[1] == F.col("__repeats.text_hash")), "left")
+    cut = cut.withColumn("__lines", _once(F.when(F.col("__repeats").isNotNull(), _lines(F.col(text_col)))))
+    cut = cut.withColumn("__runs", _once(F.filter("__repeats.runs", lambda r: _chars(r) >= min_chars)))
+    left = F.expr("""array_join(zip_with(
+        concat(array(0), transform(__runs, r -> r.last + 1)), concat(transform(__runs, r -> r.first), array(size(__lines))),
+        (begin, end) -> array_join(slice(__lines, begin + 1, end - begin), '')), '')""")
+    has_runs = F.coalesce(F.size("__runs") > 0, F.lit(False))
+    cut = cut.withColumn("__cut", has_runs).withColumn(text_col, F.when(has_runs, left).otherwise(F.col(text_col)))
     if not keep_emptied:
-        cut = cut.where(F.col("__repeats").isNull() | (F.trim(F.col(text_col), F.lit(" \t\r\n")) != ""))
+        cut = cut.where(~F.col("__cut") | (F.trim(F.col(text_col), F.lit(" \t\r\n")) != ""))
     return cut.select(*docs.columns)
 
 
@@ -80,6 +82,12 @@ def _lines(text: Column) -> Column:
     return F.split(text, LINE_START)
 
 
+def _chars(run: Column) -> Column:
+    """The length of a run of ``__lines``."""
+    text = F.array_join(F.slice("__lines", run["first"] + 1, run["last"] - run["first"] + 1), "")
+    return F.length(F.trim(F.regexp_replace(text, r"\s+", " ")))
+
+
 def _once(column: Column) -> Column:
     """``column`` behind a one-element explode, so that later steps read it instead of computing it per element."""
     return F.explode(F.array(column))

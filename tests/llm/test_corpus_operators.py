@@ -100,6 +100,14 @@ def test_repeats_inside_one_document_count(spark):
     assert cut[0]["text"] == block
 
 
+def test_passages_of_short_lines_are_found(spark):
+    menu = "".join(f"- {w}\n" for w in words(7, 20))
+    texts = {1: f"Here is the first list\n{menu}and its end", 2: f"Quite another text\n{menu}with its own end",
+             3: "- one\n- two\n- three\nfirst", 4: "- one\n- two\n- three\nsecond"}
+    cut = {r["doc_id"]: r["text"] for r in line_duplicates.drop_repeated_lines(docs_of(spark, texts)).collect()}
+    assert cut == texts | {2: "Quite another text\nwith its own end"}
+
+
 def test_benchmark_windows_match_plain_search(spark):
     item, short = words(1, 14), ["tiny", "item"]
     texts = {1: " ".join(words(2, 30) + item[2:13] + words(3, 5)), 2: "A TINY, item! " * 2, 3: " ".join(item[:9]),
