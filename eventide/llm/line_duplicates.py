@@ -32,10 +32,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         i -> struct(i as at, xxhash64(lines[i], lines[i + 1], lines[i + 2]) as window))""")
     windows = materialize(texts.select("id", "text_hash", F.explode(windows).alias("w"))
                           .select("id", "text_hash", "w.at", "w.window"), "line_windows")
-    common = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1")
+    # Equal rows give equal places, which count once: neither is a repeat of the other.
+    common = (windows.groupBy("window").agg(*[f(c).alias(f"{n}_{c}") for c in ("id", "text_hash", "at")
+                                              for n, f in (("first", F.min), ("last", F.max))])
+              .where("first_id < last_id or first_text_hash < last_text_hash or first_at < last_at"))
     repeats = materialize(windows.join(common.select("window", "first_id"), "window"), "line_repeats")
     in_first = Window.partitionBy("window").orderBy("text_hash", "at")
-    again = (repeats.where("id = first_id").withColumn("turn", F.row_number().over(in_first)).where("turn > 1")
+    again = (repeats.where("id = first_id").withColumn("turn", F.rank().over(in_first)).where("turn > 1")
              .drop("turn"))
     later = repeats.where("id > first_id").unionByName(again)
     places = later.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("at")).alias("at"))
@@ -53,8 +56,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A text that is wholly repeated becomes empty, or its row goes if
     ``keep_emptied`` is false. Null stays null, and a text of fewer than three
-    lines stays as it is. Rows that are equal in id and text are one document and
-    are cut alike.
+    lines stays as it is. Rows that are equal in id and text are one document: they
+    are cut alike, and do not count as repeats of each other.
     """
     repeats = repeated_lines(docs, id_col, text_col).select(F.struct("*").alias("__repeats"))
     key = _key(docs, id_col, text_col)

@@ -108,6 +108,17 @@ def test_passages_of_short_lines_are_found(spark):
     assert cut == texts | {2: "Quite another text\nwith its own end"}
 
 
+def test_equal_rows_keep_their_first_passage(spark):
+    passage = "The first sentence of a passage. The second one follows here. And a third one ends it."
+    docs = docs_of(spark, {1: passage, 2: f"{passage}\nMore"})
+    twice = docs.unionByName(docs.where("doc_id = 1"))
+    left = line_duplicates.drop_repeated_lines(twice, keep_emptied=False).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == [(1, passage), (1, passage), (2, "More")]
+    without_id = docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long"))
+    left = line_duplicates.drop_repeated_lines(without_id.unionByName(without_id), keep_emptied=False).collect()
+    assert [(r["doc_id"], r["text"]) for r in left] == [(None, passage)] * 2
+
+
 def test_benchmark_windows_match_plain_search(spark):
     item, short = words(1, 14), ["tiny", "item"]
     texts = {1: " ".join(words(2, 30) + item[2:13] + words(3, 5)), 2: "A TINY, item! " * 2, 3: " ".join(item[:9]),
