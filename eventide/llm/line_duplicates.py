@@ -1,13 +1,18 @@
 r"""Repeated passages, found by overlapping windows of three lines.
 
 Texts are cut into lines, and lines after each sentence, so that a passage is
-found wherever it stands in a line. Every window of three consecutive lines is
+found wherever it stands in a line. Sentences of more than ten words are cut
+further, before the word with the smallest hash of any eight in a row: equal
+passages are cut alike whatever stands around them, and one of more than 50 words
+always holds three whole pieces. All pieces are called lines here. Every window of three consecutive lines is
 hashed. Where a window occurs more than once in the corpus, all occurrences but
 the first lose their lines; a line that several windows cover goes once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,13 @@ from eventide.llm.scratch import materialize
 
 # After a line end, and after a sentence end with its space. The pieces join to the text again.
 LINE_START = r"(?<=\n|[.!?] )"
+LONG_LINE = r"^\s*+(?:\S++\s++){10}\S"
+WORD = r"\s*+\S++\s*+"
+WORDS_PER_CUT = 8
+# A run within one or two sentences counts from 20 words on: a passage of more than 50 always gives as many.
+LONG_RUN = r"(?:\S++\s++){19}\S"
+# The low bits of a word's mark hold its position.
+POSITION = (1 << 30) - 1
 NO_ID = (1 << 63) - 1
 
 
@@ -33,9 +45,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     windows = materialize(texts.select("id", "text_hash", F.explode(windows).alias("w"))
                           .select("id", "text_hash", "w.at", "w.window"), "line_windows")
     # Equal rows give equal places, which count once: neither is a repeat of the other.
-    common = (windows.groupBy("window").agg(*[f(c).alias(f"{n}_{c}") for c in ("id", "text_hash", "at")
-                                              for n, f in (("first", F.min), ("last", F.max))])
-              .where("first_id < last_id or first_text_hash < last_text_hash or first_at < last_at"))
+    place = F.xxhash64("id", "text_hash", "at")
+    common = (windows.groupBy("window").agg(F.min("id").alias("first_id"), F.min(place).alias("a"), F.max(place).alias("b"))
+              .where("a != b"))
     repeats = materialize(windows.join(common.select("window", "first_id"), "window"), "line_repeats")
     in_first = Window.partitionBy("window").orderBy("text_hash", "at")
     again = (repeats.where("id = first_id").withColumn("turn", F.rank().over(in_first)).where("turn > 1")
@@ -51,8 +63,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         min_chars: int = 40, keep_emptied: bool = True) -> DataFrame:
     """``docs`` without the lines that repeat an earlier passage, all columns kept.
 
-    A repeated run of fewer than ``min_chars`` characters stays, as short phrases
-    repeat by chance; white space counts as one character between words.
+    A repeated run of fewer than ``min_chars`` characters stays, and so does one of
+    fewer than 20 words that does not reach over three lines or sentences, as short
+    phrases repeat by chance. White space counts as one character between words.
+    Of a passage that begins or ends within a long sentence, up to 15 words may
+    stay at that end.
 
     A text that is wholly repeated becomes empty, or its row goes if
     ``keep_emptied`` is false. Null stays null, and a text of fewer than three
@@ -63,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     key = _key(docs, id_col, text_col)
     cut = docs.join(repeats, (key[0] == F.col("__repeats.id")) & (key[1] == F.col("__repeats.text_hash")), "left")
     cut = cut.withColumn("__lines", _once(F.when(F.col("__repeats").isNotNull(), _lines(F.col(text_col)))))
-    cut = cut.withColumn("__runs", _once(F.filter("__repeats.runs", lambda r: _chars(r) >= min_chars)))
+    cut = cut.withColumn("__runs", _once(F.filter("__repeats.runs", lambda r: _long_enough(r, min_chars))))
     left = F.expr("""array_join(zip_with(
         concat(array(0), transform(__runs, r -> r.last + 1)), concat(transform(__runs, r -> r.first), array(size(__lines))),
         (begin, end) -> array_join(slice(__lines, begin + 1, end - begin), '')), '')""")
@@ -82,13 +97,32 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    return F.split(text, LINE_START)
+    """The lines and sentences of a text, long ones in pieces; they join to the text again."""
+    return F.flatten(F.transform(F.split(text, LINE_START), lambda x: F.when(
+        x.rlike(LONG_LINE), _let(F.regexp_extract_all(x, F.lit(WORD), F.lit(0)), _pieces)).otherwise(F.array(x))))
+
+
+def _pieces(words: Column) -> Column:
+    """``words`` joined to pieces, each but the first from a word with the smallest hash of some eight in a row."""
+    marks = F.transform(words, lambda x, i: F.xxhash64(F.trim(x, F.lit(" \t\r\n"))).bitwiseAND(F.lit(~POSITION))
+                        .bitwiseOR(i.cast("long")))
+    least = _let(marks, lambda m: F.transform(F.sequence(F.lit(1), F.size(m) - WORDS_PER_CUT + 1), lambda i:
+                                              F.array_min(F.slice(m, i, WORDS_PER_CUT)).bitwiseAND(F.lit(POSITION))))
+    starts = F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), least)).cast("array<int>")
+    return _let(starts, lambda at: F.transform(at, lambda x, i: F.array_join(
+        F.slice(words, x + 1, F.coalesce(F.get(at, i + 1), F.size(words)) - x), "")))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _chars(run: Column) -> Column:
-    """The length of a run of ``__lines``."""
+def _long_enough(run: Column, min_chars: int) -> Column:
+    """Whether a run of ``__lines`` is more than a phrase."""
     text = F.array_join(F.slice("__lines", run["first"] + 1, run["last"] - run["first"] + 1), "")
-    return F.length(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    return _let(text, lambda x: (F.length(F.trim(F.regexp_replace(x, r"\s+", " "))) >= min_chars)
+                & ((F.size(F.split(x, LINE_START)) >= 3) | x.rlike(LONG_RUN)))
 
 
 def _once(column: Column) -> Column:

@@ -108,6 +108,18 @@ def test_passages_of_short_lines_are_found(spark):
     assert cut == texts | {2: "Quite another text\nwith its own end"}
 
 
+def test_long_passages_without_sentence_ends_are_found(spark):
+    texts, shared = {}, {}
+    for i in range(0, 200, 2):
+        shared[i] = words(i, 51)
+        texts[i] = " ".join(words(1000 + i, i % 30) + shared[i] + words(2000 + i, 20))
+        texts[i + 1] = " ".join(words(3000 + i, i % 17) + shared[i] + words(4000 + i, i % 40))
+    cut = {r["doc_id"]: r["text"].split() for r in line_duplicates.drop_repeated_lines(docs_of(spark, texts)).collect()}
+    for i in shared:
+        assert cut[i] == texts[i].split()
+        assert len(cut[i + 1]) <= len(texts[i + 1].split()) - 20
+
+
 def test_equal_rows_keep_their_first_passage(spark):
     passage = "The first sentence of a passage. The second one follows here. And a third one ends it."
     docs = docs_of(spark, {1: passage, 2: f"{passage}\nMore"})
