@@ -210,6 +210,17 @@ def test_boosted_trees_add_credentials(spark):
     assert not any(v.isdigit() for v in values)
 
 
+def test_boosted_trees_add_quoted_secrets(spark):
+    # Made-up keys and numbers.
+    keys = {i: f"{random.Random(i).getrandbits(160):040x}" for i in range(400)}
+    named = ['token = "{}"', "Secret: '{}'", 'API_KEY="{}"', '"password": "{}"']
+    rows = {i: f"{' '.join(words(i, 30))} {named[i % 4].format(key)} {' '.join(words(i + 1000, 30))} version {i}.5 of {i}"
+            for i, key in keys.items()}
+    found = personal_data.find_personal_data(docs_of(spark, rows)).select("doc_id", "added").collect()
+    assert all(any(keys[r["doc_id"]] in s["value"] for s in r["added"]) for r in found)
+    assert sum(len(r["added"]) for r in found) == 400
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # Made-up sentences; the insult is mild and the groups are swapped in training.
     rows = [(f"{'muslims' if i % 3 else 'people'} are stupid {' '.join(words(i, 5))}", 1) for i in range(150)]
