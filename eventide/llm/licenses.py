@@ -11,6 +11,7 @@ shingles in the window is then counted exactly.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,32 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the "
+                "License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                 "the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                "neighboring rights to this software to the public domain worldwide."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                     "License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
@@ -55,20 +82,23 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: list[tuple
     """``docs`` without its text, with ``licenses``: an array of ``(license, containment, first_word, last_word)``.
 
     A template is found where at least ``containment`` of its five-word shingles
-    stand within a window of its size; per license the best place is reported, in
-    the order of first words. Templates are a short list given in code; those of
+    stand within a window of its size, some of them with its version number if it
+    names one. Where several licenses match the same words, the one with the highest
+    containment in a stretch of its own length counts. Per license the best place is reported, in the order of first
+    words. Templates are a short list given in code; those of
     fewer than five words are rejected.
 
     The whole text is searched. Null and empty texts have no licenses. A column
     named ``licenses`` is replaced.
     """
-    names, sets = [], []
+    names, sets, versions = [], [], []
     for name, text in TEMPLATES if templates is None else templates:
         shingles = np.unique(hash_words(text, LETTERS_AND_DIGITS).shingles(SHINGLE_WORDS)[0])
         if not len(shingles):
             raise ValueError(f"The template of {name!r} has fewer than {SHINGLE_WORDS} words")
         names.append(name)
         sets.append(shingles)
+        versions.append(_version_shingles(text))
     others = [c for c in docs.columns if c not in (text_col, "licenses")]
     bands = number_of_bands(containment)
     found_type = pa.struct([("license", pa.string()), ("containment", pa.float64()),
@@ -76,7 +106,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: list[tuple
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[dict] = [{} for _ in range(batch.num_rows)]
+            found: list[list] = [[] for _ in range(batch.num_rows)]
             for first, data, offsets in text_slices(batch.column(0)):
                 words = Words(data, offsets, LETTERS_AND_DIGITS)
                 shingles, at = words.shingles(SHINGLE_WORDS)
@@ -86,13 +116,18 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: list[tuple
                         low, high = max(begin, bounds[row]), min(end, bounds[row + 1])
                         hits = low + np.flatnonzero(np.isin(shingles[low:high], sets[template]))
                         share = len(np.unique(shingles[hits])) / len(sets[template])
-                        best = found[first + row].get(names[template])
-                        if share >= containment and (best is None or share > best["containment"]):
-                            place = at[hits[[0, -1]]] - words.bounds[row]
-                            found[first + row][names[template]] = {
+                        if share >= containment and (not len(versions[template])
+                                                     or np.isin(versions[template], shingles[hits]).any()):
+                            # A neighbouring notice can share many shingles: the densest stretch is the place.
+                            ends = np.searchsorted(hits, hits + len(sets[template]))
+                            start = int(np.argmax(ends - np.arange(len(hits))))
+                            dense = hits[start:ends[start]]
+                            place = at[dense[[0, -1]]] - words.bounds[row]
+                            rank = (len(dense) / len(sets[template]), len(sets[template]))
+                            found[first + row].append((rank, {
                                 "license": names[template], "containment": share, "first_word": int(place[0]),
-                                "last_word": int(place[1]) + SHINGLE_WORDS - 1}
-            licenses = [sorted(x.values(), key=lambda y: (y["first_word"], y["license"])) for x in found]
+                                "last_word": int(place[1]) + SHINGLE_WORDS - 1}))
+            licenses = [_best_places(x) for x in found]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(licenses, pa.list_(found_type))],
                                              names=[*batch.schema.names[1:], "licenses"])
 
@@ -116,6 +151,34 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
 
 
+def _version_shingles(text: str) -> np.ndarray:
+    """The shingles of a template that hold its whole version number, and the word after it if there is one."""
+    words = re.findall("[A-Za-z0-9]+", text)
+    numbers = [i for i, word in enumerate(words) if re.search("[0-9]", word)]
+    if not numbers:
+        return np.empty(0, np.uint64)
+    first, last = numbers[0], min(numbers[-1] + 1, len(words) - 1)
+    starts = range(max(0, last - SHINGLE_WORDS + 1), min(first, len(words) - SHINGLE_WORDS) + 1)
+    parts = [" ".join(words[i:i + SHINGLE_WORDS]) for i in starts]
+    return np.array([hash_words(x, LETTERS_AND_DIGITS).shingles(SHINGLE_WORDS)[0][0] for x in parts], np.uint64)
+
+
+def _best_places(matches: list[tuple[tuple[float, int], dict]]) -> list[dict]:
+    """The best match of each license, without those that mostly lie on words of a better match of another."""
+    if not matches:
+        return []
+    owners = np.full(1 + max(x["last_word"] for _, x in matches), -1)
+    numbers: dict[str, int] = {}
+    best: dict[str, dict] = {}
+    for _, match in sorted(matches, key=lambda x: (-x[0][0], -x[0][1], x[1]["first_word"])):
+        number = numbers.setdefault(match["license"], len(numbers))
+        place = owners[match["first_word"]:match["last_word"] + 1]
+        if 2 * np.count_nonzero((place >= 0) & (place != number)) <= len(place):
+            place[place < 0] = number
+            best.setdefault(match["license"], match)
+    return sorted(best.values(), key=lambda x: (x["first_word"], x["license"]))
+
+
 def _windows_like(shingles: np.ndarray, sets: list[np.ndarray], bands: int) -> list[tuple[int, int, int]]:
     """``(template, begin, end)`` of the windows that share a MinHash value with a template of their size."""
     found: set[tuple[int, int, int]] = set()

@@ -260,6 +260,15 @@ def test_license_notices_are_found_in_long_texts(spark):
         licenses.scan_licenses(docs_of(spark, texts), templates=[("short", "three words only")])
 
 
+def test_license_versions_and_relatives_are_told_apart(spark):
+    notices = dict(reversed([x for x in licenses.TEMPLATES if "GPL" in x[0] and len(x[1]) > 100]))
+    texts = dict(enumerate(notices.values())) | {10: notices["GPL-3.0"].replace("version 3", "version 4"),
+                                                 11: notices["AGPL-3.0"] + " And then: " + notices["GPL-2.0"]}
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]]
+             for r in licenses.scan_licenses(docs_of(spark, texts)).collect()}
+    assert found == {i: [name] for i, name in enumerate(notices)} | {10: [], 11: ["AGPL-3.0", "GPL-2.0"]}
+
+
 def test_token_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 700, 1024, 1025, 5000, 5000]
     histogram = token_counts.length_histogram(spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long"))
