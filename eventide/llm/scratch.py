@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from eventide.session import new_work_dir
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared folder and read it back.
 
     The table is small next to the corpus (signatures, keys, links), is computed
     once, and can be read again by any executor. It stays in the shared folder,
-    whose own clean-up removes it after the job.
+    whose own clean-up removes it after the job. ``by`` names a column whose values
+    get folders of their own, so that a filter on it reads only those.
     """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, name)}/table"
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
