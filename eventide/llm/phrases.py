@@ -28,9 +28,13 @@ MAX_WORDS = 3
 SHARDS = 2
 TABLE_BITS = 24
 # Occurrences that a task adds up before it hands them on.
-COUNTED_AT_ONCE = 1 << 23
+COUNTED_AT_ONCE = 1 << 22
+CHARS_PER_RANGE = 1 << 24
+PACKS = "range int, start int, phrases binary, counts binary"
+EMPTY = pa.schema([("range", pa.int32()), ("start", pa.int32()), ("phrases", pa.binary()), ("counts", pa.binary()),
+                   ("phrase", pa.int64()), ("n", pa.int64())]).empty_table()
 ROWS_PER_BATCH = 1 << 16
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 NO_LANGUAGE = "und"
 
 BREAKS = np.zeros(256, dtype=bool)
@@ -57,17 +61,19 @@ class Phrases:
         single = mix(words.hashes ^ language)
         self.at = [np.arange(len(single))] * 2
         self.hashes = [_labelled(language, 0), _labelled(single, 1)]
+        self.index = [self.at[0]] * 2
         total, whole = single * PLACES[0], np.ones(len(single), dtype=bool)
         for k in range(2, MAX_WORDS + 1):
             total = total[:-1] + single[k - 1:] * PLACES[k - 1]
             whole = whole[:-1] & joined[k - 2:]
             at = np.flatnonzero(whole)
             self.at.append(at)
+            self.index.append(np.cumsum(whole) - 1)
             self.hashes.append(_labelled(mix(total[at]), k))
 
     def of(self, k: int, first: np.ndarray) -> np.ndarray:
         """The hashes of the phrases of ``k`` words that begin at the words ``first``."""
-        return self.hashes[k][first if k < 2 else np.searchsorted(self.at[k], first)]
+        return self.hashes[k][self.index[k][first]]
 
 
 def find_phrases(docs: DataFrame, per_language: int, threshold: int = 10, cover_percent: int = 50, shards: int = SHARDS,
@@ -115,24 +121,28 @@ def find_phrases(docs: DataFrame, per_language: int, threshold: int = 10, cover_
 def count_phrases(docs: DataFrame, threshold: int, shards: int = SHARDS) -> DataFrame:
     """``(phrase, n)``: every phrase that occurs ``threshold`` times or more, by its hash.
 
-    ``docs`` has ``lang`` and ``text``, both not null.
+    ``docs`` has ``lang`` and ``text``, both not null. Phrases travel in packs: sorted
+    hashes and their counts, one row for each range of hashes. There are as many ranges
+    as keep each to about ``CHARS_PER_RANGE`` characters of text.
     """
     dealt = materialize(docs.withColumn("shard", F.monotonically_increasing_id() % shards), "phrase_shards", by="shard")
+    ranges = dealt.agg(F.sum(F.length("text"))).first()[0] or 0
+    ranges = ranges // CHARS_PER_RANGE + 1
     # The scan from which on longer phrases may be counted, by a part of the hash; 0 is never.
     started = np.zeros(1 << TABLE_BITS, np.uint8)
     complete, running = [], None
     step, last_start = 0, 0
     while step < last_start + shards:
-        counts = _scan(dealt.where(F.col("shard") == step % shards), started, step, shards)
+        packs = _scan(dealt.where(F.col("shard") == step % shards), started, step, shards, ranges)
         if running is not None:
-            counts = counts.unionByName(running)
+            packs = packs.unionByName(running)
         first = step - shards + 1
-        counts = materialize(counts.groupBy("phrase", "start").agg(F.sum("n").alias("n"))
-                             .where((F.col("start") > first) | (F.col("n") >= threshold)), "phrase_counts")
-        complete.append(counts.where(F.col("start") <= first).select("phrase", "n"))
-        running = counts.where(F.col("start") > first)
+        counts = materialize(_merge(packs, first, threshold), "phrase_counts")
+        frequent = counts.where("phrase is not null")
+        complete.append(frequent.where(F.col("start") <= first).select("phrase", "n"))
+        running = counts.where("phrase is null").select("range", "start", "phrases", "counts")
         extensible = F.col("phrase").bitwiseAND(F.lit(int(LENGTH))).between(1, MAX_WORDS - 1)
-        fresh = _slots(counts.where((F.col("n") >= threshold) & extensible)) & (started == 0)
+        fresh = _slots(frequent.where(extensible)) & (started == 0)
         step += 1
         if fresh.any():
             started[fresh] = last_start = step
@@ -142,26 +152,28 @@ def count_phrases(docs: DataFrame, threshold: int, shards: int = SHARDS) -> Data
     return found
 
 
-def _scan(shard: DataFrame, started: np.ndarray, step: int, shards: int) -> DataFrame:
-    """``(phrase, start, n)``: the shard's phrases that are in their cycle, added up within tasks."""
+def _scan(shard: DataFrame, started: np.ndarray, step: int, shards: int, ranges: int) -> DataFrame:
+    """``(range, start, phrases, counts)``: the shard's phrases that are in their cycle, added up within tasks."""
 
     def add_up(counts: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for start, hashes in counts.items():
-            phrase, n = np.unique(np.concatenate(hashes), return_counts=True)
-            yield from pa.table({"phrase": signed(phrase), "start": np.full(len(phrase), start, np.int32),
-                                 "n": n.astype(np.int64)}).to_batches(ROWS_PER_BATCH)
+            phrases, n = np.unique(np.concatenate(hashes), return_counts=True)
+            yield _packs(phrases, n, start, ranges)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, list[np.ndarray]] = {}
         waiting = 0
         for phrases, _ in _phrases(batches):
-            for k, hashes in enumerate(phrases.hashes):
-                starts = np.zeros(len(hashes), np.uint8)
-                if k > 1:
-                    a, b = (_look_up(started, phrases.of(k - 1, phrases.at[k] + i)) for i in (0, 1))
-                    starts = np.where((a > 0) & (b > 0), np.maximum(a, b), 255)
-                for start in range(max(step - shards + 1, 0), step + 1):
-                    some = hashes[starts == start]
+            if step < shards:
+                languages, n = np.unique(phrases.hashes[0], return_counts=True)
+                yield _packs(languages, n, 0, ranges)
+                counts.setdefault(0, []).append(phrases.hashes[1])
+                waiting += len(phrases.hashes[1])
+            for k in range(2, MAX_WORDS + 1):
+                a, b = (_look_up(started, phrases.of(k - 1, phrases.at[k] + i)) for i in (0, 1))
+                starts = np.where((a > 0) & (b > 0), np.maximum(a, b), 255)
+                for start in range(max(step - shards, 0) + 1, step + 1):
+                    some = phrases.hashes[k][starts == start]
                     if len(some):
                         counts.setdefault(start, []).append(some)
                         waiting += len(some)
@@ -170,7 +182,43 @@ def _scan(shard: DataFrame, started: np.ndarray, step: int, shards: int) -> Data
                 counts, waiting = {}, 0
         yield from add_up(counts)
 
-    return shard.select("lang", "text").mapInArrow(run, "phrase long, start int, n long")
+    return shard.select("lang", "text").mapInArrow(run, PACKS)
+
+
+def _packs(phrases: np.ndarray, n: np.ndarray, start: int, ranges: int) -> pa.RecordBatch:
+    """One row for each range of hashes that has any; ``phrases`` are sorted."""
+    of = ((phrases >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+    at = np.flatnonzero(np.diff(of, prepend=-1))
+    ends = np.append(at, len(of))
+    binary = [pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+              for x in (np.ascontiguousarray(phrases), n.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays([pa.array(of[at]), pa.array(np.full(len(at), start, np.int32)), *binary],
+                                      names=["range", "start", "phrases", "counts"])
+
+
+def _merge(packs: DataFrame, first: int, threshold: int) -> DataFrame:
+    """The counts of each range added up: packs of what goes on after this scan, and a row for each frequent phrase."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        rows = []
+        starts = table.column("start").to_numpy()
+        for start in np.unique(starts).tolist():
+            some = table.filter(pa.array(starts == start))
+            hashes, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in some.column(name)])
+                              for name, kind in (("phrases", np.uint64), ("counts", np.uint32)))
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            at = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            hashes, counts = hashes[at], np.add.reduceat(counts[order].astype(np.int64), at)
+            many = counts >= threshold
+            rows.append(pa.table({"start": np.full(int(many.sum()), start, np.int32), "phrase": signed(hashes[many]),
+                                  "n": counts[many]}))
+            if start > first:
+                rows.append(pa.table({"range": pa.array([key[0].as_py()], pa.int32()), "start": pa.array([start], pa.int32()),
+                                      "phrases": [hashes.tobytes()], "counts": [counts.astype(np.uint32).tobytes()]}))
+        return pa.concat_tables([*rows, EMPTY], promote_options="default").select(EMPTY.column_names)
+
+    return packs.groupBy("range").applyInArrow(run, f"{PACKS}, phrase long, n long")
 
 
 def _describe(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
