@@ -20,7 +20,8 @@ import codecs
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -30,9 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words kept with their ids; the table is emptied when full.
-KNOWN_WORDS = 200_000
+# Words kept with their ids, with and without what stands around them; a table is emptied when full.
+KNOWN_WORDS = 250_000
 LONGEST_KNOWN = 64
+SHORT_WORD = 24
+ROWS_AT_ONCE = 512
 # White space to Python, but not to tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 IDS_PER_STEP = 1 << 16
@@ -76,6 +79,7 @@ class Encoder:
         # Words never reach over white space; where it counts, it belongs to the word after it.
         self.units = re.compile(r"\s*\S+|\s+").findall if self.cut(self.normalize(" ")) else str.split
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers."""
@@ -86,16 +90,11 @@ class Encoder:
         found = []
         for part in self.special_texts.split(unit):
             if part in self.special:
-                found.append(self.special[part])
+                found.append(_packed([self.special[part]]))
             elif part:
                 for word, _ in self.cut(self.normalize(part)):
-                    found.extend(self.word_ids(word))
-        ids = np.array(found, np.int32).tobytes()
-        if len(unit) <= LONGEST_KNOWN:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            self.known[unit] = ids
-        return ids
+                    found.append(self.known_words.get(word) or _keep(self.known_words, word, _packed(self.word_ids(word))))
+        return _keep(self.known, unit, b"".join(found))
 
     def word_ids(self, word: str) -> Iterator[int]:
         """The ids of one word, each as soon as the rest of the word cannot change it."""
@@ -115,6 +114,8 @@ class Encoder:
 
     def merge(self, symbols: list[str]) -> list[str]:
         """``symbols`` after all merges, the first in the list first, from left to right."""
+        if len(symbols) <= SHORT_WORD:
+            return self._merge_short(symbols)
         parts, end = list(symbols), len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         queue = [(self.ranks[pair], i, *pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
@@ -132,6 +133,30 @@ class Encoder:
                     heappush(queue, (self.ranks[parts[a], parts[b]], a, parts[a], parts[b]))
         return [part for part in parts if part]
 
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        """As :meth:`merge`, by looking at all pairs each time, which takes less than a queue for few."""
+        parts, rank, none = list(symbols), self.ranks.get, len(self.ranks)
+        while len(parts) > 1:
+            ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
+            first = min(ranks)
+            if first == none:
+                break
+            at = ranks.index(first)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def _keep(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
+    if len(text) <= LONGEST_KNOWN:
+        if len(known) >= KNOWN_WORDS:
+            known.clear()
+        known[text] = ids
+    return ids
+
 
 class Decoder:
     """Turns token ids into text, as the tokenizer's own decoder does."""
@@ -174,6 +199,13 @@ def _ready(kind: Callable, tokenizer: str, *settings: int) -> Encoder | Decoder:
     return kind(json.loads(tokenizer), *settings)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, so that a worker holds few whole texts."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def encode_texts(texts: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every whole text, ``(id_col, ids)``, one row per row of ``texts``.
 
@@ -186,7 +218,7 @@ def encode_texts(texts: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ready(Encoder, tokenizer, reach)
-        for batch in batches:
+        for batch in _portions(batches):
             found = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -206,7 +238,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _ready(Decoder, tokenizer)
-        for batch in batches:
+        for batch in _portions(batches):
             ids = batch.column(at)
             values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
             found = ["".join(decoder.decode(values[a:b])) for a, b in zip(ends, ends[1:])]
