@@ -55,6 +55,12 @@ def tumbling_start(ts: Column, size_ms: int) -> Column:
     return F.when(start <= _MAX - size_ms, start)
 
 
+def day_of(ms: Column) -> Column:
+    """Whole days from 1970-01-01 UTC to epoch milliseconds, rounded down."""
+    day = F.lit(86_400_000).cast("long")
+    return F.call_function("div", ms, day) - (ms % day < 0).cast("long")
+
+
 def millis(ts: Column) -> Column:
     """Epoch milliseconds of a timestamp column."""
     return F.unix_millis(ts)

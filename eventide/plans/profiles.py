@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.profiles import (flatten_friends, friend_count, invalid_profiles, many_friends,
                                          parse_profiles, summarize, with_profile_fields)
-from eventide.operators.running import (DEFAULT_BUCKET_WIDTH, running_aggregate, running_count,
+from eventide.operators.running import (DEFAULT_BUCKET_WIDTH, Measure, running_aggregate, running_count,
                                         running_max, running_min, running_sum)
 from eventide.session import new_work_dir
 from eventide.sinks.files import write_with_quarantine
@@ -150,6 +150,19 @@ def running_argmin_first(spark: SparkSession, data_dir: str,
     return _best("min", "first_min", bucket_width, spark, data_dir)
 
 
+def leader_measures() -> list[Measure]:
+    """A key's first profile so far and those with the most and the fewest friends, for :func:`leaders`."""
+    profile = F.struct("line_id", "uid", "name", F.col("c").alias("friend_count")).alias("profile")
+    earlier = (-F.col("line_id")).alias("earlier")
+    return [running_min("first", F.struct("line_id", profile)), running_max("most", F.struct("c", earlier, profile)),
+            running_max("latest_most", F.struct("c", "line_id", profile)), running_min("fewest", F.struct("c", "line_id", profile))]
+
+
+def leaders(running: DataFrame) -> DataFrame:
+    """The leaders of each row's gender, every one a whole profile."""
+    return running.select("line_id", "gender", *[F.col(f"{m.name}.profile").alias(m.name) for m in leader_measures()])
+
+
 def gender_summary(counted: DataFrame) -> DataFrame:
     """Final values of the running aggregates: one row per gender, in one aggregation."""
     agg = counted.groupBy("gender").agg(

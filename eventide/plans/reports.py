@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.tokens import word_runs
+from eventide.functions.windows import day_of
 from eventide.operators.events import with_event_fields
 from eventide.operators.running import running_aggregate, running_max, running_sum
 from eventide.operators.windows import assign_windows
@@ -19,11 +20,6 @@ DAY_MS = 86_400_000
 FUNNEL = ("appOpen", "screenView", "bannerShow", "bannerTap")
 
 
-def day_of(epoch_ms: Column) -> Column:
-    """Whole days from 1970-01-01 UTC, rounded down."""
-    return ((epoch_ms - F.pmod(epoch_ms, F.lit(DAY_MS))) / DAY_MS).cast("long")
-
-
 def user_sessions(spark: SparkSession, data_dir: str, gap: int = 1_800_000) -> DataFrame:
     """Visits: each user's actions cut wherever more than ``gap`` ms pass without one.
 

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _relative(path_col, folder: str):
@@ -91,6 +92,30 @@ def read_delimited_folder(spark: SparkSession, folder: str, schema: str, sep: st
     return reader.csv(folder)
 
 
+def read_typed_folder(spark: SparkSession, folder: str, schema: str, sep: str = ",") -> DataFrame:
+    """Lines of delimited files as ``src_file``, the typed columns of ``schema`` and ``bad_line``.
+
+    Every line of every file gives one row, empty and repeated lines too. Fields are cut at
+    each ``sep`` (quotes mean nothing), and those beyond the schema are ignored. A text is
+    kept as it is; a number is null unless it is an optional sign and digits within its
+    type. ``bad_line`` holds the whole line if a field is missing or a number is null.
+    """
+    fields = spark.createDataFrame([], schema).schema.fields
+    lines = with_blocks(_raw_reader(spark.read, {}).text(folder), folder).select(
+        "src_file", "line", F.split("line", f"\\Q{sep}\\E", len(fields) + 1).alias("cut"))
+    typed = []
+    for i, field in enumerate(fields):
+        text = F.get("cut", F.lit(i))
+        if not isinstance(field.dataType, (T.StringType, T.IntegralType)):
+            raise ValueError(f"column {field.name} is neither text nor an integer")
+        whole = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(field.dataType))
+        typed.append((text if isinstance(field.dataType, T.StringType) else whole).alias(field.name))
+    bad = F.lit(False)
+    for column in typed:
+        bad = bad | column.isNull()
+    return lines.select("src_file", *typed, F.when(bad, F.col("line")).alias("bad_line"))
+
+
 def read_binary_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Whole files as rows: ``path, modificationTime, length, content`` (bytes)."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")

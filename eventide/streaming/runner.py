@@ -35,14 +35,16 @@ def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], check
     return with_trigger(writer, trigger).start()
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
+                partition_by: str | None = None) -> None:
     """Write one micro-batch as a new attempt below ``folder/batch_id=N``.
 
     A job's files only appear when its write commits, so every attempt folder
     that holds files is complete.
     """
     attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format(fmt).save(f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.mode("errorifexists").format(fmt).save(f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
 
 def committed_batches(spark, folder: str) -> list[str]:

@@ -5,10 +5,11 @@ Batches are grouped into generations, and a generation starts with a copy of
 every key's current row. A reader takes one generation, so reading does not slow
 down with the number of past batches.
 
-A running sum writes every input row with its key's total so far. Inside a
-micro-batch a busy key is spread over tasks as in a backfill, and its total from
-earlier batches counts as the key's first row. Totals are stored per batch, so a
-batch that is repeated after a failure finds the same ones.
+A running aggregate writes every input row with its key's sums, largest and smallest
+values so far; a value can be a whole row. Inside a micro-batch a busy key is spread
+over tasks as in a backfill, and its state from earlier batches counts as the key's
+first row. The state is stored per batch, so a batch that is repeated after a failure
+finds the same one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.running import DEFAULT_BUCKET_WIDTH, running_aggregate, running_sum
+from eventide.operators.running import (DEFAULT_BUCKET_WIDTH, Measure, final_aggregate, running_aggregate,
+                                        running_sum)
 from eventide.session import list_folders
 from eventide.streaming.runner import committed_batches, read_batches, start_batches, with_trigger, write_batch
 
@@ -65,36 +67,46 @@ def upsert_sink(updates: DataFrame, table_dir: str, keys: list[str], checkpoint:
     return with_trigger(writer, trigger).start()
 
 
-def start_running_sum(stream: DataFrame, key: str, order: list[str], value: str | None, out: str, out_dir: str,
-                      checkpoint: str, trigger: str | None = None,
-                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
-    """Write every row of ``stream`` with ``out``, the running sum of ``value`` (count when None) of its ``key``.
+def start_running(stream: DataFrame, key: str, order: list[str], measures: list[Measure], out_dir: str,
+                  checkpoint: str, trigger: str | None = None,
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
+    """Write every row of ``stream`` with the running ``measures`` of its ``key``.
 
-    ``order[0]`` is a long arrival position. Rows of a micro-batch are summed in
-    ``order``, after all earlier batches. A null key is a key of its own and a null
-    value adds nothing. Totals never expire; they are kept in the checkpoint folder.
+    ``order[0]`` is a long arrival position. Rows of a micro-batch count in ``order``,
+    after all earlier batches. A null key is a key of its own and a null value adds
+    nothing. The state never expires; it is kept in the checkpoint folder.
     Read the rows with :func:`eventide.streaming.runner.read_batches`.
     """
-    totals_dir = f"{checkpoint.rstrip('/')}/running_totals"
-    amount = F.coalesce(F.col(value).cast("bigint"), F.lit(0)) if value else F.lit(1)
+    state_dir = f"{checkpoint.rstrip('/')}/running_totals"
+    values = [F.col(f"_value_{m.name}") for m in measures]
+    kept = [Measure(m.name, m.kind, value) for m, value in zip(measures, values)]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows = batch.select("*", amount.cast("bigint").alias("_amount"), F.lit(False).alias("_earlier"))
-        totals = latest_per_key(batch.sparkSession, totals_dir, [key], before=batch_id)
-        if totals is not None:
+        rows = batch.select("*", *[m.expr.alias(f"_value_{m.name}") for m in measures], F.lit(False).alias("_earlier"))
+        state = latest_per_key(batch.sparkSession, state_dir, [key], before=batch_id)
+        if state is not None:
             present = batch.select(F.col(key).alias("_present")).distinct()
-            earlier = totals.join(present, F.col(key).eqNullSafe(F.col("_present")), "left_semi").select(
-                key, F.lit(_BEFORE_ALL_ROWS).alias(order[0]), F.col("total").alias("_amount"),
+            earlier = state.join(present, F.col(key).eqNullSafe(F.col("_present")), "left_semi").select(
+                key, F.lit(_BEFORE_ALL_ROWS).alias(order[0]), *[F.col(m.name).alias(f"_value_{m.name}") for m in measures],
                 F.lit(True).alias("_earlier"))
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        running = running_aggregate(rows, [key], order, [running_sum(out, F.col("_amount"))], bucket_width)
-        write_batch(running.where("not _earlier").drop("_amount", "_earlier"), out_dir, batch_id)
-        put_rows(rows.groupBy(key).agg(F.sum("_amount").alias("total")), totals_dir, [key], batch_id)
+        running = running_aggregate(rows, [key], order, kept, bucket_width)
+        write_batch(running.where("not _earlier").drop("_earlier", *[f"_value_{m.name}" for m in measures]), out_dir, batch_id)
+        put_rows(final_aggregate(rows, [key], kept), state_dir, [key], batch_id)
         batch.unpersist()
 
     return start_batches(stream, handle, checkpoint, trigger)
 
 
+def start_running_sum(stream: DataFrame, key: str, order: list[str], value: str | None, out: str, out_dir: str,
+                      checkpoint: str, trigger: str | None = None,
+                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
+    """:func:`start_running` with ``out``, the running sum of ``value``, or the count when it is None."""
+    amount = F.coalesce(F.col(value).cast("bigint"), F.lit(0)) if value else F.lit(1)
+    return start_running(stream, key, order, [running_sum(out, amount.cast("bigint"))], out_dir, checkpoint, trigger,
+                         bucket_width)
+
+
 def _generation_dir(table_dir: str, generation: int) -> str:
     return f"{table_dir.rstrip('/')}/generation={generation:010d}"
