@@ -87,6 +87,9 @@ def custom_ordered_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_KEY = ["guid", "window_start", "window_end"]
+WINDOW_SCHEMA = "guid long, window_start long, window_end long"
+ACC_SCHEMA = "n long, total long, lo long, hi long"
+SPREAD_SCHEMA = f"{WINDOW_SCHEMA}, n long, avg_duration double, spread long"
 
 
 def _acc_add(rows: pd.DataFrame) -> pd.DataFrame:
@@ -109,10 +112,25 @@ def _acc_finish(accs: pd.DataFrame) -> pd.DataFrame:
 def custom_mergeable_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and sliding window: count, average and spread of durations from a user accumulator."""
     windows = assign_windows(load_actions(spark, data_dir, keep=())).select(*WINDOW_KEY, "duration")
-    return merge_aggregate(
-        windows, WINDOW_KEY, add=_acc_add, merge=_acc_merge, finish=_acc_finish,
-        acc_schema="n long, total long, lo long, hi long",
-        out_schema="guid long, window_start long, window_end long, n long, avg_duration double, spread long")
+    return merge_aggregate(windows, WINDOW_KEY, add=_acc_add, merge=_acc_merge, finish=_acc_finish,
+                           acc_schema=ACC_SCHEMA, out_schema=SPREAD_SCHEMA)
+
+
+def duration_accumulators(windows: DataFrame) -> DataFrame:
+    """The accumulators of actions in windows, one per user and window."""
+    return merge_aggregate(windows, WINDOW_KEY, add=_acc_add, merge=_acc_merge, finish=lambda accs: accs,
+                           acc_schema=ACC_SCHEMA, out_schema=f"{WINDOW_SCHEMA}, {ACC_SCHEMA}")
+
+
+def merged_accumulators(accs: DataFrame) -> DataFrame:
+    """Accumulators of several inputs merged, one per user and window."""
+    return merge_aggregate(accs, WINDOW_KEY, add=_acc_merge, merge=_acc_merge, finish=lambda merged: merged,
+                           acc_schema=ACC_SCHEMA, out_schema=f"{WINDOW_SCHEMA}, {ACC_SCHEMA}")
+
+
+def finished_accumulators(accs: DataFrame) -> DataFrame:
+    """Count, average and spread from merged accumulators."""
+    return expand_rows(accs, _acc_finish, SPREAD_SCHEMA)
 
 
 def _window_report(rows: pd.DataFrame) -> pd.DataFrame:
@@ -126,11 +144,13 @@ def _window_report(rows: pd.DataFrame) -> pd.DataFrame:
 
 def custom_window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user window function: the two longest actions of each user window with their share of the total."""
-    windows = assign_windows(load_actions(spark, data_dir)).select(
-        "guid", "window_start", "window_end", "line_id", "duration")
-    return process_groups(windows, WINDOW_KEY, _window_report,
-                          "guid long, window_start long, window_end long, place int, line_id long, "
-                          "duration int, share double")
+    return report_windows(assign_windows(load_actions(spark, data_dir)))
+
+
+def report_windows(windows: DataFrame) -> DataFrame:
+    """The two longest actions of each user and window with their share of the total."""
+    return process_groups(windows.select(*WINDOW_KEY, "line_id", "duration"), WINDOW_KEY, _window_report,
+                          f"{WINDOW_SCHEMA}, place int, line_id long, duration int, share double")
 
 
 def _longer(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -141,9 +161,38 @@ def _longer(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 
 def window_reduce_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user window folded into one action by a user combine function (the longest action)."""
-    windows = assign_windows(load_actions(spark, data_dir)).select(
-        *WINDOW_KEY, "line_id", "event_id", "ts", "page_id", "duration")
-    return reduce_groups(windows, WINDOW_KEY, "line_id", _longer)
+    return longest_of_windows(assign_windows(load_actions(spark, data_dir)))
+
+
+def longest_of_windows(windows: DataFrame) -> DataFrame:
+    """The longest action of each user and window."""
+    return reduce_groups(windows.select(*WINDOW_KEY, "line_id", "event_id", "ts", "page_id", "duration"),
+                         WINDOW_KEY, "line_id", _longer)
+
+
+# ---------------------------------------------------------------------------
+# A fold over each user's actions: what was known of the user before each of them.
+
+CONTEXT_SCHEMA = ("line_id long, guid long, page_id string, duration int, earlier_n long, previous_page_id string, "
+                  "since_previous long, usual_duration double")
+
+
+def context_update(state, row, weight: float = 0.1):
+    """The user's context before and after an action: number, page and time of the last action, usual duration."""
+    before = state[1]
+    n, _, _, usual = before
+    usual = float(row.duration) if usual is None else usual + weight * (row.duration - usual)
+    return before, (n + 1, row.page_id, row.ts, usual)
+
+
+def context_emit(row, state) -> tuple:
+    n, page, ts, usual = state[0]
+    pause = None if ts is None or not -(1 << 63) <= row.ts - ts < 1 << 63 else row.ts - ts
+    return row.line_id, row.guid, row.page_id, row.duration, n, page, pause, usual
+
+
+CONTEXT_FOLD = {"init": lambda: (None, (0, None, None, None)), "update": context_update, "emit": context_emit,
+                "out_schema": CONTEXT_SCHEMA}
 
 
 # ---------------------------------------------------------------------------

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.session import has_file, list_folders
 from eventide.streaming.runner import write_batch
 
 BATCHES_PER_FOLDER = 1000
+INDEX = "part long, folder string"
 
 
 def put_parts(rows: DataFrame, table_dir: str, part: str, batch_id: int) -> None:
@@ -27,10 +29,10 @@ def put_parts(rows: DataFrame, table_dir: str, part: str, batch_id: int) -> None
     folder = _committed(spark, f"{data}/batch_id={batch_id}", last=True)
     here = spark.read.schema(rows.schema).parquet(folder).select(F.col(part).alias("part")).distinct()
     index = here.withColumn("folder", F.lit(folder))
-    earlier = _last_index(spark, table_dir, batch_id)
+    earlier = last_snapshot(spark, f"{table_dir}/index", INDEX, batch_id)
     if earlier is not None:
         index = index.unionByName(earlier.join(here, "part", "left_anti"))
-    write_batch(index.coalesce(1), f"{table_dir}/index/{_group(batch_id)}", batch_id)
+    put_snapshot(index.coalesce(1), f"{table_dir}/index", batch_id)
 
 
 def read_parts(spark: SparkSession, table_dir: str, part: str, schema: str, only: list[int] | None = None,
@@ -39,7 +41,7 @@ def read_parts(spark: SparkSession, table_dir: str, part: str, schema: str, only
 
     The index is read by the driver: one row per part.
     """
-    index = _last_index(spark, table_dir, before)
+    index = last_snapshot(spark, f"{table_dir}/index", INDEX, before)
     places = [] if index is None else index.collect()
     wanted = None if only is None else set(only)
     paths = [f"{r['folder']}/{part}={r['part']}" for r in places if wanted is None or r["part"] in wanted]
@@ -49,18 +51,20 @@ def read_parts(spark: SparkSession, table_dir: str, part: str, schema: str, only
     return rows.select(*spark.createDataFrame([], schema).columns)
 
 
-def _group(batch_id: int) -> str:
-    return f"group={batch_id // BATCHES_PER_FOLDER:012d}"
+def put_snapshot(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store the whole contents that a small table has after a batch."""
+    write_batch(rows, f"{table_dir}/group={batch_id // BATCHES_PER_FOLDER:012d}", batch_id)
 
 
-def _last_index(spark: SparkSession, table_dir: str, before: int | None) -> DataFrame | None:
-    for group in reversed(list_folders(spark, f"{table_dir}/index", "group=")):
-        folder = f"{table_dir}/index/{group}"
+def last_snapshot(spark: SparkSession, table_dir: str, schema: str | StructType, before: int | None = None) -> DataFrame | None:
+    """The contents after the last batch, or after the last one ``before`` a batch; None if there is none."""
+    for group in reversed(list_folders(spark, table_dir, "group=")):
+        folder = f"{table_dir}/{group}"
         batches = sorted((int(name.split("=")[1]) for name in list_folders(spark, folder, "batch_id=")), reverse=True)
         for batch in batches:
             found = (before is None or batch < before) and _committed(spark, f"{folder}/batch_id={batch}")
             if found:
-                return spark.read.schema("part long, folder string").parquet(found)
+                return spark.read.schema(schema).parquet(found)
     return None
 
 
