@@ -7,60 +7,118 @@ passages are cut alike whatever stands around them, and one of more than 50 word
 always holds three whole pieces. All pieces are called lines here. Every window of three consecutive lines is
 hashed. Where a window occurs more than once in the corpus, all occurrences but
 the first lose their lines; a line that several windows cover goes once.
+
+Most windows occur once. A first reading only finds out which hashes repeat, and keeps
+that in a bit filter of fixed size; a second one joins the windows that the filter lets
+through. What it lets through wrongly falls out in the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.hashing import MULTIPLIERS, NOT_SPACE, Words, mix, signed, text_slices
 from eventide.llm.scratch import materialize
 
-# After a line end, and after a sentence end with its space. The pieces join to the text again.
+# After a line end, and after a sentence end with its space.
 LINE_START = r"(?<=\n|[.!?] )"
-LONG_LINE = r"^\s*+(?:\S++\s++){10}\S"
-WORD = r"\s*+\S++\s*+"
+LONG_SENTENCE = 10
 WORDS_PER_CUT = 8
 # A run within one or two sentences counts from 20 words on: a passage of more than 50 always gives as many.
 LONG_RUN = r"(?:\S++\s++){19}\S"
-# The low bits of a word's mark hold its position.
-POSITION = (1 << 30) - 1
 NO_ID = (1 << 63) - 1
+FILTER_BITS = 24
+CHARS_PER_RANGE = 1 << 26
+SENTENCE_END = np.zeros(256, dtype=bool)
+SENTENCE_END[[*b".!?"]] = True
+
 
+class Lines:
+    """The lines of a run of texts, and their windows of three.
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The runs of lines that repeat earlier ones, ``(id, text_hash, runs)``, one row per text that has any.
+    ``windows`` are hashes; window ``i`` stands in text ``row[i]`` from its line ``at[i]`` on,
+    and covers the characters from ``begin[i]`` to before ``end[i]`` there. Case of A-Z and
+    white space do not count. A line takes the white space after it along.
+    """
 
-    Runs are ``(first, last)`` line positions, in order, and join all repeated
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        words = Words(data, offsets, NOT_SPACE)
+        rows, n = words.row_of_word(), len(words.hashes)
+        self.windows = np.zeros(0, np.uint64)
+        self.row = self.at = self.begin = self.end = np.zeros(0, np.int64)
+        if not n:
+            return
+        newlines = np.flatnonzero(data == 0x0A)
+        after_newline = np.concatenate([[0], newlines + 1])[np.searchsorted(newlines, words.starts)]
+        previous_end = np.concatenate([[0], words.ends[:-1]])
+        fresh = np.diff(rows, prepend=-1) > 0
+        own_line = after_newline > previous_end
+        first = fresh | own_line
+        first[1:] |= SENTENCE_END[data[words.ends[:-1] - 1]] & (data[np.minimum(words.ends[:-1], len(data) - 1)] == 0x20)
+        first = self._cut_long(first, words.hashes)
+
+        starts = np.flatnonzero(first)
+        place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
+        lines = mix(np.add.reduceat(words.hashes * MULTIPLIERS[place % len(MULTIPLIERS)], starts))
+        line_row = rows[starts]
+        begins = np.where(fresh[starts], offsets[line_row], np.where(own_line[starts], after_newline[starts], words.starts[starts]))
+        ends = np.append(begins[1:], len(data))
+        last = np.append(np.diff(line_row) > 0, True)
+        ends[last] = offsets[line_row[last] + 1]
+
+        whole = np.flatnonzero(line_row[2:] == line_row[:-2]) if len(lines) > 2 else np.zeros(0, np.int64)
+        self.windows = mix(lines[whole] * MULTIPLIERS[0] + lines[whole + 1] * MULTIPLIERS[1] + lines[whole + 2] * MULTIPLIERS[2])
+        self.row = line_row[whole]
+        self.at = whole - np.searchsorted(line_row, self.row)
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        self.begin = characters[begins[whole]] - characters[offsets[self.row]]
+        self.end = characters[ends[whole + 2]] - characters[offsets[self.row]]
+
+    @staticmethod
+    def _cut_long(first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """``first`` with the cuts inside long sentences."""
+        n, starts = len(hashes), np.flatnonzero(first)
+        if n < WORDS_PER_CUT:
+            return first
+        lengths = np.diff(np.append(starts, n))
+        left = np.repeat(starts + lengths, lengths) - np.arange(n)
+        inside = (np.repeat(lengths, lengths) > LONG_SENTENCE) & (left >= WORDS_PER_CUT)
+        places = np.uint64((1 << 30) - 1)
+        least = (hashes & ~places) | np.arange(n, dtype=np.uint64)
+        for step in (1, 2, 4):
+            least = np.minimum(least[:-step], least[step:])
+        first = first.copy()
+        first[(least[inside[:len(least)]] & places).astype(np.int64)] = True
+        return first
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The passages that repeat earlier ones, ``(id, text_hash, runs)``, one row per text that has any.
+
+    Runs are ``(begin, end)`` character positions, in order, and join all repeated
     windows that touch or overlap. The first occurrence of a window is the one
-    with the smallest id (none comes last), then the smallest position. White
-    space around a line does not count.
+    with the smallest id (none comes last), then the smallest position.
     """
-    lines = F.transform(_lines(F.col(text_col)), lambda x: F.xxhash64(F.trim(x, F.lit(" \t\r\n"))))
-    texts = docs.select(*_key(docs, id_col, text_col), _once(lines).alias("lines")).where("size(lines) >= 3")
-    windows = F.expr("""transform(sequence(0, size(lines) - 3),
-        i -> struct(i as at, xxhash64(lines[i], lines[i + 1], lines[i + 2]) as window))""")
-    windows = materialize(texts.select("id", "text_hash", F.explode(windows).alias("w"))
-                          .select("id", "text_hash", "w.at", "w.window"), "line_windows")
+    texts = docs.select(*_key(docs, id_col, text_col), F.col(text_col).cast("string").alias("text"))
     # Equal rows give equal places, which count once: neither is a repeat of the other.
-    place = F.xxhash64("id", "text_hash", "at")
-    common = (windows.groupBy("window").agg(F.min("id").alias("first_id"), F.min(place).alias("a"), F.max(place).alias("b"))
-              .where("a != b"))
-    repeats = materialize(windows.join(common.select("window", "first_id"), "window"), "line_repeats")
-    in_first = Window.partitionBy("window").orderBy("text_hash", "at")
-    again = (repeats.where("id = first_id").withColumn("turn", F.rank().over(in_first)).where("turn > 1")
-             .drop("turn"))
-    later = repeats.where("id > first_id").unionByName(again)
-    places = later.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    place = F.struct("id", "text_hash", "at")
+    windows = materialize(_windows(texts, _repeated_hashes(texts)), "line_windows")
+    common = materialize(windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                         .where("first != last").select("window", "first"), "common_windows")
+    later = windows.join(common, "window").where(place != F.col("first"))
+    places = later.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("at", "begin", "end"))).alias("at"))
     return places.select("id", "text_hash", F.expr("""zip_with(
-        filter(at, (x, i) -> i = 0 or x > at[i - 1] + 3), filter(at, (x, i) -> i = size(at) - 1 or at[i + 1] > x + 3),
-        (x, y) -> struct(x as first, y + 2 as last))""").alias("runs"))
+        filter(at, (x, i) -> i = 0 or x.at > at[i - 1].at + 3), filter(at, (x, i) -> i = size(at) - 1 or at[i + 1].at > x.at + 3),
+        (x, y) -> struct(x.begin as begin, y.end as end))""").alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = 40, keep_emptied: bool = True) -> DataFrame:
+                        min_chars: int = 40, keep_emptied: bool = True, min_left: float = 0.0) -> DataFrame:
     """``docs`` without the lines that repeat an earlier passage, all columns kept.
 
     A repeated run of fewer than ``min_chars`` characters stays, and so does one of
@@ -70,22 +128,26 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     stay at that end.
 
     A text that is wholly repeated becomes empty, or its row goes if
-    ``keep_emptied`` is false. Null stays null, and a text of fewer than three
+    ``keep_emptied`` is false. So does a row with less than ``min_left`` of its characters
+    left: what remains of a near copy are scraps around its edits. Null stays null, and a text of fewer than three
     lines stays as it is. Rows that are equal in id and text are one document: they
     are cut alike, and do not count as repeats of each other.
     """
-    repeats = repeated_lines(docs, id_col, text_col).select(F.struct("*").alias("__repeats"))
+    repeats = repeated_passages(docs, id_col, text_col).select(F.struct("*").alias("__repeats"))
     key = _key(docs, id_col, text_col)
     cut = docs.join(repeats, (key[0] == F.col("__repeats.id")) & (key[1] == F.col("__repeats.text_hash")), "left")
-    cut = cut.withColumn("__lines", _once(F.when(F.col("__repeats").isNotNull(), _lines(F.col(text_col)))))
-    cut = cut.withColumn("__runs", _once(F.filter("__repeats.runs", lambda r: _long_enough(r, min_chars))))
-    left = F.expr("""array_join(zip_with(
-        concat(array(0), transform(__runs, r -> r.last + 1)), concat(transform(__runs, r -> r.first), array(size(__lines))),
-        (begin, end) -> array_join(slice(__lines, begin + 1, end - begin), '')), '')""")
+    part = F.col(text_col).cast("string")
+    long_runs = F.filter("__repeats.runs", lambda r: _let(F.substr(part, r["begin"] + 1, r["end"] - r["begin"]),
+                                                          lambda x: _long_enough(x, min_chars)))
+    cut = cut.withColumn("__runs", F.explode(F.array(long_runs)))
+    between = F.zip_with(F.concat(F.array(F.lit(0)), F.col("__runs.end")), F.concat(F.col("__runs.begin"), F.array(F.length(part))),
+                         lambda begin, end: F.substr(part, begin + 1, end - begin))
     has_runs = F.coalesce(F.size("__runs") > 0, F.lit(False))
-    cut = cut.withColumn("__cut", has_runs).withColumn(text_col, F.when(has_runs, left).otherwise(F.col(text_col)))
+    cut = cut.withColumn("__length", F.length(part)).withColumn("__cut", has_runs).withColumn(
+        text_col, F.when(has_runs, F.array_join(between, "")).otherwise(F.col(text_col)))
     if not keep_emptied:
-        cut = cut.where(~F.col("__cut") | (F.trim(F.col(text_col), F.lit(" \t\r\n")) != ""))
+        something = F.trim(F.col(text_col), F.lit(" \t\r\n")) != ""
+        cut = cut.where(~F.col("__cut") | (something & (F.length(text_col) >= min_left * F.col("__length"))))
     return cut.select(*docs.columns)
 
 
@@ -96,21 +158,53 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", (F.coalesce("n", F.lit(0)) - F.coalesce(F.length("text"), F.lit(0))).alias("n_chars_removed"))
 
 
-def _lines(text: Column) -> Column:
-    """The lines and sentences of a text, long ones in pieces; they join to the text again."""
-    return F.flatten(F.transform(F.split(text, LINE_START), lambda x: F.when(
-        x.rlike(LONG_LINE), _let(F.regexp_extract_all(x, F.lit(WORD), F.lit(0)), _pieces)).otherwise(F.array(x))))
-
+def _repeated_hashes(texts: DataFrame) -> np.ndarray:
+    """A table of 2^24 flags, set for the top bits of each window hash that occurs more than once.
 
-def _pieces(words: Column) -> Column:
-    """``words`` joined to pieces, each but the first from a word with the smallest hash of some eight in a row."""
-    marks = F.transform(words, lambda x, i: F.xxhash64(F.trim(x, F.lit(" \t\r\n"))).bitwiseAND(F.lit(~POSITION))
-                        .bitwiseOR(i.cast("long")))
-    least = _let(marks, lambda m: F.transform(F.sequence(F.lit(1), F.size(m) - WORDS_PER_CUT + 1), lambda i:
-                                              F.array_min(F.slice(m, i, WORDS_PER_CUT)).bitwiseAND(F.lit(POSITION))))
-    starts = F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), least)).cast("array<int>")
-    return _let(starts, lambda at: F.transform(at, lambda x, i: F.array_join(
-        F.slice(words, x + 1, F.coalesce(F.get(at, i + 1), F.size(words)) - x), "")))
+    Hashes travel in packs, one row for each range of hashes; there are as many ranges
+    as keep each to about ``CHARS_PER_RANGE`` characters of text.
+    """
+    ranges = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_RANGE + 1
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [Lines(data, offsets).windows for _, data, offsets in text_slices(batch.column(0))]
+            hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            hashes = np.repeat(hashes, np.minimum(counts, 2))
+            of = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            at = np.flatnonzero(np.diff(of, prepend=-1))
+            packs = [part.tobytes() for part in np.split(hashes, at[1:])] if len(at) else []
+            yield pa.RecordBatch.from_arrays([pa.array(of[at]), pa.array(packs, pa.binary())], names=["range", "hashes"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        hashes = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]))
+        slots = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - FILTER_BITS))
+        words, at = np.unique(slots >> np.uint64(6), return_index=True)
+        bits = np.uint64(1) << (slots & np.uint64(63))
+        return pa.table({"word": signed(words), "bits": signed(np.bitwise_or.reduceat(bits, at) if len(at) else bits)})
+
+    flags = (texts.select("text").mapInArrow(pack, "range long, hashes binary").groupBy("range")
+             .applyInArrow(merge, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[flags["word"].to_numpy(np.int64)] = flags["bits"].to_numpy(np.int64)
+    return table
+
+
+def _windows(texts: DataFrame, flags: np.ndarray) -> DataFrame:
+    """``(id, text_hash, window, at, begin, end)`` of the windows whose hash may repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated = np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool)
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column(2)):
+                lines = Lines(data, offsets)
+                some = repeated[(lines.windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                keys = [batch.column(i).take(pa.array(first + lines.row[some])) for i in (0, 1)]
+                places = [pa.array(x[some].astype(np.int32)) for x in (lines.at, lines.begin, lines.end)]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(signed(lines.windows[some])), *places],
+                                                 names=["id", "text_hash", "window", "at", "begin", "end"])
+
+    return texts.mapInArrow(run, "id long, text_hash int, window long, at int, begin int, end int")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -118,16 +212,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _long_enough(run: Column, min_chars: int) -> Column:
-    """Whether a run of ``__lines`` is more than a phrase."""
-    text = F.array_join(F.slice("__lines", run["first"] + 1, run["last"] - run["first"] + 1), "")
-    return _let(text, lambda x: (F.length(F.trim(F.regexp_replace(x, r"\s+", " "))) >= min_chars)
-                & ((F.size(F.split(x, LINE_START)) >= 3) | x.rlike(LONG_RUN)))
-
-
-def _once(column: Column) -> Column:
-    """``column`` behind a one-element explode, so that later steps read it instead of computing it per element."""
-    return F.explode(F.array(column))
+def _long_enough(text: Column, min_chars: int) -> Column:
+    """Whether a repeated run is more than a phrase."""
+    return (F.length(F.trim(F.regexp_replace(text, r"\s+", " "))) >= min_chars) & (
+        (F.size(F.split(text, LINE_START)) >= 3) | text.rlike(LONG_RUN))
 
 
 def _key(docs: DataFrame, id_col: str, text_col: str) -> list[Column]:
