@@ -22,8 +22,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with repeated passages left only where they stand first; those with nothing else go."""
-    return drop_repeated_lines(docs, keep_emptied=False)
+    """Documents with repeated passages left only where they stand first; those with hardly anything else go."""
+    return drop_repeated_lines(docs, keep_emptied=False, min_left=0.2)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
