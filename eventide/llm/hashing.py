@@ -146,6 +146,36 @@ def hash_words(text: str, word_bytes: np.ndarray) -> Words:
     return Words(data, np.array([0, len(data)]), word_bytes)
 
 
+FLAG_BITS = 24
+
+
+def flag_places(hashes: np.ndarray) -> np.ndarray:
+    """The two places of each hash among ``2 << FLAG_BITS`` flags, by its top bits and by middle ones."""
+    middle = (hashes >> np.uint64(16)) & np.uint64((1 << FLAG_BITS) - 1)
+    return np.stack([hashes >> np.uint64(64 - FLAG_BITS), middle | np.uint64(1 << FLAG_BITS)]).astype(np.int64)
+
+
+def pack_flags(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` as 64-bit words of flags: the words' numbers, and the words."""
+    places = np.unique(places)
+    words, at = np.unique(places >> 6, return_index=True)
+    bits = np.uint64(1) << (places & 63).astype(np.uint64)
+    return words, signed(np.bitwise_or.reduceat(bits, at) if len(at) else bits)
+
+
+def flag_table(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """All flags from the words that have any; 4 MB."""
+    table = np.zeros(1 << (FLAG_BITS - 5), np.int64)
+    table[words] = bits
+    return table
+
+
+def flagged(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` have both their flags set, and so may be among those that ``table`` was made from."""
+    top, middle = ((table[place >> 6] >> (place & 63)) & 1 for place in flag_places(hashes))
+    return (top & middle).astype(bool)
+
+
 def list_column(rows: np.ndarray, kind: pa.DataType = pa.int64()) -> pa.Array:
     """A two-dimensional array as an Arrow list column."""
     width = rows.shape[1]

@@ -21,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.hashing import Words, list_column, mix, signed, text_slices
+from eventide.llm.hashing import (Words, flag_places, flag_table, flagged, list_column, mix, pack_flags, signed,
+                                  text_slices)
 from eventide.llm.scratch import materialize
 
 MAX_WORDS = 3
 SHARDS = 2
 TABLE_BITS = 24
+# Documents are written in so many parts. Texts of phrases are looked for in these groups of them, one after another.
+PARTS = 8
+LOOKED_THROUGH = [[0], [1, 2], [3, 4, 5, 6, 7]]
 # Occurrences that a task adds up before it hands them on.
 COUNTED_AT_ONCE = 1 << 22
 CHARS_PER_RANGE = 1 << 24
@@ -93,10 +97,10 @@ def find_phrases(docs: DataFrame, per_language: int, threshold: int = 10, cover_
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    frequent = count_phrases(docs, threshold, shards)
-    longer = F.col("phrase").bitwiseAND(F.lit(int(LENGTH))) > 1
-    named = _describe(docs, _slots(frequent.where(longer))).dropDuplicates(["phrase"])
-    candidates = materialize(frequent.where(longer).withColumnRenamed("n", "a").join(named, "phrase"), "phrase_candidates")
+    dealt = materialize(docs.withColumn("part", F.monotonically_increasing_id() % PARTS), "phrase_texts", by="part")
+    frequent = count_phrases(dealt, threshold, shards)
+    longer = frequent.where(F.col("phrase").bitwiseAND(F.lit(int(LENGTH))) > 1).withColumnRenamed("n", "a")
+    candidates = _described(dealt, longer)
 
     counts = frequent.select(F.col("phrase").alias("part"), "n")
     sides = candidates.select("phrase", "a", F.posexplode("cuts").alias("cut", "sides")).select(
@@ -118,14 +122,13 @@ def find_phrases(docs: DataFrame, per_language: int, threshold: int = 10, cover_
                     "weakest.r", "n", "weakest.score"))
 
 
-def count_phrases(docs: DataFrame, threshold: int, shards: int = SHARDS) -> DataFrame:
+def count_phrases(dealt: DataFrame, threshold: int, shards: int = SHARDS) -> DataFrame:
     """``(phrase, n)``: every phrase that occurs ``threshold`` times or more, by its hash.
 
-    ``docs`` has ``lang`` and ``text``, both not null. Phrases travel in packs: sorted
+    ``dealt`` has ``lang``, ``text`` and ``part``, none null; a shard is every ``shards``-th part. Phrases travel in packs: sorted
     hashes and their counts, one row for each range of hashes. There are as many ranges
     as keep each to about ``CHARS_PER_RANGE`` characters of text.
     """
-    dealt = materialize(docs.withColumn("shard", F.monotonically_increasing_id() % shards), "phrase_shards", by="shard")
     ranges = dealt.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = ranges // CHARS_PER_RANGE + 1
     # The scan from which on longer phrases may be counted, by a part of the hash; 0 is never.
@@ -133,7 +136,8 @@ def count_phrases(docs: DataFrame, threshold: int, shards: int = SHARDS) -> Data
     complete, running = [], None
     step, last_start = 0, 0
     while step < last_start + shards:
-        packs = _scan(dealt.where(F.col("shard") == step % shards), started, step, shards, ranges)
+        shard = dealt.where(F.col("part").isin([part for part in range(PARTS) if part % shards == step % shards]))
+        packs = _scan(shard, started, step, shards, ranges)
         if running is not None:
             packs = packs.unionByName(running)
         first = step - shards + 1
@@ -221,8 +225,36 @@ def _merge(packs: DataFrame, first: int, threshold: int) -> DataFrame:
     return packs.groupBy("range").applyInArrow(run, f"{PACKS}, phrase long, n long")
 
 
+def _described(dealt: DataFrame, longer: DataFrame) -> DataFrame:
+    """``longer`` phrases with what :func:`_describe` returns.
+
+    Frequent phrases stand in many documents, so most are found in the first parts, and the
+    others are looked for in the rest. All parts are searched.
+    """
+    found = None
+    for parts in LOOKED_THROUGH:
+        missing = longer if found is None else longer.join(found, "phrase", "left_anti")
+        texts = _describe(dealt.where(F.col("part").isin(parts)), _flags(missing))
+        more = materialize(missing.join(texts.dropDuplicates(["phrase"]), "phrase"), "phrase_candidates")
+        found = more if found is None else found.unionByName(more)
+    return found
+
+
+def _flags(phrases: DataFrame) -> np.ndarray:
+    """Flags for :func:`eventide.llm.hashing.flagged`, put together within tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, bits = pack_flags(flag_places(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(bits)], names=["word", "bits"])
+
+    flags = (phrases.select("phrase").mapInArrow(run, "word long, bits long").groupBy("word")
+             .agg(F.bit_or("bits").alias("bits")).toPandas())
+    return flag_table(flags["word"].to_numpy(np.int64), flags["bits"].to_numpy(np.int64))
+
+
 def _describe(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``(phrase, language, lang, text, cuts)`` of the longer phrases whose entry is in ``wanted``, once a task.
+    """``(phrase, language, lang, text, cuts)`` of the longer phrases that ``wanted`` flags, once a task.
 
     ``cuts`` has the hashes of both parts after the first word, after the second, and so on.
     """
@@ -233,7 +265,7 @@ def _describe(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
             words, rows = phrases.words, phrases.words.row_of_word()
             for k in range(2, MAX_WORDS + 1):
                 hashes, places = np.unique(phrases.hashes[k], return_index=True)
-                new = _look_up(wanted, hashes) & ~np.isin(hashes, seen)
+                new = flagged(wanted, hashes) & ~np.isin(hashes, seen)
                 hashes, at = hashes[new], phrases.at[k][places[new]]
                 seen = np.concatenate([seen, hashes])
                 spans = zip(*(part[at + i].tolist() for i in range(k) for part in (words.starts, words.ends)))
@@ -247,7 +279,7 @@ def _describe(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                     "cuts": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * (k - 1)), pairs),
                 }).to_batches(ROWS_PER_BATCH)
 
-    return docs.mapInArrow(run, "phrase long, language long, lang string, text string, cuts array<array<long>>")
+    return docs.select("lang", "text").mapInArrow(run, "phrase long, language long, lang string, text string, cuts array<array<long>>")
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, tuple[bytes, pa.Array]]]:
