@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.hashing import MULTIPLIERS, NOT_SPACE, Words, mix, signed, text_slices
+from eventide.llm.hashing import (MULTIPLIERS, NOT_SPACE, Words, flag_places, flag_table, flagged, mix, pack_flags, signed,
+                                  text_slices)
 from eventide.llm.scratch import materialize
 
 # After a line end, and after a sentence end with its space.
@@ -32,7 +33,6 @@ WORDS_PER_CUT = 8
 # A run within one or two sentences counts from 20 words on: a passage of more than 50 always gives as many.
 LONG_RUN = r"(?:\S++\s++){19}\S"
 NO_ID = (1 << 63) - 1
-FILTER_BITS = 24
 CHARS_PER_RANGE = 1 << 26
 SENTENCE_END = np.zeros(256, dtype=bool)
 SENTENCE_END[[*b".!?"]] = True
@@ -159,7 +159,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repeated_hashes(texts: DataFrame) -> np.ndarray:
-    """A table of 2^24 flags, set for the top bits of each window hash that occurs more than once.
+    """Flags for the window hashes that occur more than once, for :func:`eventide.llm.hashing.flagged`.
 
     Hashes travel in packs, one row for each range of hashes; there are as many ranges
     as keep each to about ``CHARS_PER_RANGE`` characters of text.
@@ -178,27 +178,22 @@ def _repeated_hashes(texts: DataFrame) -> np.ndarray:
 
     def merge(table: pa.Table) -> pa.Table:
         hashes = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]))
-        slots = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - FILTER_BITS))
-        words, at = np.unique(slots >> np.uint64(6), return_index=True)
-        bits = np.uint64(1) << (slots & np.uint64(63))
-        return pa.table({"word": signed(words), "bits": signed(np.bitwise_or.reduceat(bits, at) if len(at) else bits)})
+        words, bits = pack_flags(flag_places(np.unique(hashes[1:][hashes[1:] == hashes[:-1]])))
+        return pa.table({"word": words, "bits": bits})
 
     flags = (texts.select("text").mapInArrow(pack, "range long, hashes binary").groupBy("range")
              .applyInArrow(merge, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[flags["word"].to_numpy(np.int64)] = flags["bits"].to_numpy(np.int64)
-    return table
+    return flag_table(flags["word"].to_numpy(np.int64), flags["bits"].to_numpy(np.int64))
 
 
 def _windows(texts: DataFrame, flags: np.ndarray) -> DataFrame:
     """``(id, text_hash, window, at, begin, end)`` of the windows whose hash may repeat."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated = np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(2)):
                 lines = Lines(data, offsets)
-                some = repeated[(lines.windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                some = flagged(flags, lines.windows)
                 keys = [batch.column(i).take(pa.array(first + lines.row[some])) for i in (0, 1)]
                 places = [pa.array(x[some].astype(np.int32)) for x in (lines.at, lines.begin, lines.end)]
                 yield pa.RecordBatch.from_arrays([*keys, pa.array(signed(lines.windows[some])), *places],
