@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.hashing import (MULTIPLIERS, NOT_SPACE, Words, flag_places, flag_table, flagged, mix, pack_flags, signed,
                                   text_slices)
-from eventide.llm.scratch import materialize
+from eventide.llm.scratch import materialize, passing_folder
 
 # After a line end, and after a sentence end with its space.
 LINE_START = r"(?<=\n|[.!?] )"
@@ -107,14 +107,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(*_key(docs, id_col, text_col), F.col(text_col).cast("string").alias("text"))
     # Equal rows give equal places, which count once: neither is a repeat of the other.
     place = F.struct("id", "text_hash", "at")
-    windows = materialize(_windows(texts, _repeated_hashes(texts)), "line_windows")
-    common = materialize(windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                         .where("first != last").select("window", "first"), "common_windows")
-    later = windows.join(common, "window").where(place != F.col("first"))
-    places = later.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("at", "begin", "end"))).alias("at"))
-    return places.select("id", "text_hash", F.expr("""zip_with(
-        filter(at, (x, i) -> i = 0 or x.at > at[i - 1].at + 3), filter(at, (x, i) -> i = size(at) - 1 or at[i + 1].at > x.at + 3),
-        (x, y) -> struct(x.begin as begin, y.end as end))""").alias("runs"))
+    with passing_folder(docs.sparkSession, "repeated_passages") as folder:
+        windows = materialize(_windows(texts, _repeated_hashes(texts)), "windows", within=folder)
+        common = materialize(windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                             .where("first != last").select("window", "first"), "common", within=folder)
+        later = windows.join(common, "window").where(place != F.col("first"))
+        places = later.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("at", "begin", "end"))).alias("at"))
+        return materialize(places.select("id", "text_hash", F.expr("""zip_with(
+            filter(at, (x, i) -> i = 0 or x.at > at[i - 1].at + 3),
+            filter(at, (x, i) -> i = size(at) - 1 or at[i + 1].at > x.at + 3),
+            (x, y) -> struct(x.begin as begin, y.end as end))""").alias("runs")), "passage_runs")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
