@@ -14,6 +14,7 @@ stay exact however full the table gets. Phrases are told apart by 62-bit hashes.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,12 +160,16 @@ def count_phrases(dealt: DataFrame, threshold: int, shards: int = SHARDS) -> Dat
 def _scan(shard: DataFrame, started: np.ndarray, step: int, shards: int, ranges: int) -> DataFrame:
     """``(range, start, phrases, counts)``: the shard's phrases that are in their cycle, added up within tasks."""
 
+    # Mostly zeros; executors keep what is sent to them on disk.
+    sent = zlib.compress(started.tobytes(), 1)
+
     def add_up(counts: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for start, hashes in counts.items():
             phrases, n = np.unique(np.concatenate(hashes), return_counts=True)
             yield _packs(phrases, n, start, ranges)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started = np.frombuffer(zlib.decompress(sent), np.uint8)
         counts: dict[int, list[np.ndarray]] = {}
         waiting = 0
         for phrases, _ in _phrases(batches):
