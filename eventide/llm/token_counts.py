@@ -16,6 +16,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.scratch import materialize
+
 # How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTHS_PER_BLOCK = 1024
@@ -52,8 +54,12 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     and ``tokens_from`` (of that length or more), ``tokens_cut`` (all tokens left
     when texts are cut to that length) and ``share_within`` (documents no longer
     than that). Null lengths are left out; an empty input gives no rows.
+
+    The counts by length are written first, as the sums below read them twice.
     """
-    counts = (counted.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    lengths = materialize(counted.where("n_tokens is not null").groupBy("n_tokens")
+                          .agg(F.count("*").alias("documents")), "token_lengths")
+    counts = (lengths
               .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
               .withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK)))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
@@ -83,9 +89,10 @@ def tokens_at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
     wanted = spark.createDataFrame([(int(x),) for x in limits], "context_limit long")
     next_longer = F.min_by(F.struct("n_tokens", "documents_from", "tokens_cut"), "n_tokens")
     whole = histogram.agg(F.max("tokens_from").alias("whole"))
-    at = (wanted.join(F.broadcast(histogram.select("n_tokens", "documents_from", "tokens_cut")),
-                      F.col("n_tokens") >= F.col("context_limit"), "left")
-          .groupBy("context_limit").agg(next_longer.alias("at")))
+    reached = (histogram.select("n_tokens", "documents_from", "tokens_cut")
+               .join(F.broadcast(wanted), F.col("n_tokens") >= F.col("context_limit"))
+               .groupBy("context_limit").agg(next_longer.alias("at")))
+    at = wanted.distinct().join(reached, "context_limit", "left")
     less = F.col("at.documents_from") * (F.col("at.n_tokens") - F.col("context_limit"))
     return at.join(whole).select("context_limit",
                                  F.coalesce(F.col("at.tokens_cut") - less, "whole").alias("tokens_cut"))
