@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from eventide.llm.components import connected_components
 from eventide.llm.scratch import materialize
 
-TABLES = 24
-PROJECTIONS = 6
-BUCKET_WIDTH = 1.0
+TABLES = 36
+PROJECTIONS = 16
+BUCKET_WIDTH = 2.0
 BLOCK = 1024
 SEED = 20240611
 _NO_LINKS = pd.DataFrame({"id": [], "partner": [], "n": []})
@@ -43,7 +43,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     ignored.
 
     Equal vectors are compared once and counted with their number of copies. A
-    pair at cosine 0.98 shares a bucket with probability 0.9999. Counting links
+    pair at cosine 0.98 shares a bucket with probability 0.99998. Counting links
     exactly takes work that grows with the square of a group of different near
     copies; it is spread over blocks of ``BLOCK`` vectors.
     """
@@ -54,8 +54,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
              "and exists(v, x -> x != 0)")
     distinct = materialize(rows.where(sound).groupBy("label", "v")
                            .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "vectors")
-    keyed = materialize(distinct.mapInPandas(
-        _bucket, "first_id long, copies long, v array<double>, buckets array<long>"), "buckets")
+    keyed = distinct.select("first_id", "copies", F.col("label").cast("string"), "v")
+    keyed = materialize(keyed.mapInPandas(
+        _bucket, "first_id long, copies long, label string, v array<double>, buckets array<long>"), "buckets")
     found = materialize(_compare(keyed, cosine), "vector_links")
     links = found.where("partner is not null").select(F.col("id").alias("a"), F.col("partner").alias("b"))
     counts = found.where("partner is null").groupBy("id").agg(F.sum("n").alias("others"))
@@ -95,19 +96,19 @@ def _bucket(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             table = np.arange(TABLES) + TABLES * int(size)
             labels = pd.util.hash_array(part["label"].to_numpy()).view(np.int64)
             buckets = (cells * place).sum(axis=2) + table * (place[0] >> 3) + labels[:, None]
-            yield part[["first_id", "copies", "v"]].assign(buckets=list(buckets))
+            yield part[["first_id", "copies", "label", "v"]].assign(buckets=list(buckets))
 
 
 def _compare(keyed: DataFrame, cosine: float) -> DataFrame:
     """Rows ``(id, partner, n)``: links that span each block pair's groups, and counts of linked vectors."""
-    one = keyed.select("first_id", "copies", "v", "buckets", F.posexplode("buckets").alias("table", "bucket"))
+    one = keyed.select("first_id", "copies", "label", "v", "buckets", F.posexplode("buckets").alias("table", "bucket"))
     shared = (one.groupBy("table", "bucket").agg(F.count("*").alias("n")).where("n > 1")
               .withColumn("blocks", F.ceil(F.col("n") / BLOCK)))
     block = F.pmod(F.xxhash64("first_id"), "blocks")
     items = (one.join(shared, ["table", "bucket"]).withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("table", "bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-                     "block", "first_id", "copies", "v", "buckets"))
+                     "block", "first_id", "copies", "label", "v", "buckets"))
     item = ["table", "bucket", "x", "y"]
 
     def links(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,8 +143,9 @@ def _links_of_item(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     units = unit_vectors(rows["v"])
     a, b = np.nonzero(units[left] @ units[right].T >= cosine)
     a, b = left[a], right[b]
-    if x == y:
-        a, b = a[a < b], b[a < b]
+    labels = rows["label"].to_numpy()
+    wanted = (labels[a] == labels[b]) & ((a < b) | (x != y))
+    a, b = a[wanted], b[wanted]
     if not len(a):
         return _NO_LINKS
     buckets = np.stack(rows["buckets"].to_numpy())
