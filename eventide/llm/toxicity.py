@@ -81,15 +81,15 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
-                   threshold: float = 0.3, keep_text: bool = False) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), and its text with ``keep_text``.
+                   threshold: float = 0.3) -> DataFrame:
+    """``docs`` without its text, with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
     The whole text counts. Null and empty texts get the score of a text without
     any known word. Columns named ``score`` or ``predicted`` are replaced.
     """
     spread = np.zeros(1 << 20, dtype=bool)
     spread[_slot(model.features)] = True
-    others = [c for c in docs.columns if c not in ("score", "predicted") and (keep_text or c != text_col)]
+    others = [c for c in docs.columns if c not in ("score", "predicted", text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,8 +111,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
     """``docs`` without the texts that score ``threshold`` or more, all columns kept."""
-    kept = score_toxicity(docs, model, text_col, threshold, keep_text=True).where("predicted = 0")
-    return kept.select(*docs.columns)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    scored = score_toxicity(docs.select(whole, F.col(f"`{text_col}`").alias("text")), model, threshold=threshold)
+    return scored.where("predicted = 0").select("document.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
