@@ -121,6 +121,24 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     return out
 
 
+def with_next_row(df: DataFrame, keys: list[str], order: list[str], columns: list[str],
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``next``: the ``order`` values and ``columns`` of the key's next row, null on its last one.
+
+    ``order[0]`` must be integral. Each bucket of a key also gets a copy of the row that
+    follows it, so a key's rows are compared in as many tasks as it has buckets. Null
+    keys form a key of their own.
+    """
+    placed = df.select("*", F.floor(F.col(order[0]) / F.lit(bucket_width)).alias("_bucket"),
+                       F.struct(*order, *columns).alias("_row"), F.lit(False).alias("_copy"))
+    before = F.lag("_bucket").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    copies = (placed.groupBy(*keys, "_bucket").agg(F.min("_row").alias("_row")).withColumn("_bucket", before)
+              .where("_bucket is not null").withColumn("_copy", F.lit(True)))
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_copy", *[f"_row.{c}" for c in order])
+    return (placed.unionByName(copies, allowMissingColumns=True).withColumn("next", F.lead("_row").over(in_bucket))
+            .where("not _copy").select(*df.columns, "next"))
+
+
 def running_aggregate_plain(df: DataFrame, keys: list[str], order: list[str],
                             measures: list[Measure]) -> DataFrame:
     """The same result with one window per key; a reference for tests and small inputs."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import actions, custom, event_log, profiles, queue, words
+from eventide.plans import actions, custom, event_log, profiles, queue, users, words
 from helpers import bag, duck
 
 CASES = [
@@ -30,6 +30,7 @@ CASES = [
     (actions, "action_quarantine"), (profiles, "profile_quarantine"),
     (custom, "window_reduce_custom"), (custom, "custom_mergeable_aggregate"),
     (custom, "custom_window_process"), (custom, "custom_row_expand"), (custom, "custom_ordered_fold"),
+    (users, "page_flow"), (users, "user_overview"),
 ]
 
 

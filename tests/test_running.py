@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.running import (running_aggregate, running_aggregate_plain, running_count,
-                                        running_max, running_min, running_sum)
+                                        running_max, running_min, running_sum, with_next_row)
 from helpers import bag
 
 
@@ -46,3 +46,11 @@ def test_final_forms_equal_last_running_values(spark):
     for r in sorted(running, key=lambda r: r["seq"]):
         last[r["k"]] = (r["s"], r["mx"])
     assert final == last
+
+
+def test_next_row_crosses_buckets(spark):
+    rows = [(None, 1, 1, "a"), (None, 25, 2, "b"), ("k", 3, 3, "c"), ("k", 3, 4, "d"), ("k", 99, 5, None), ("k", -7, 6, "f")]
+    found = with_next_row(spark.createDataFrame(rows, "k string, at long, id long, v string"),
+                          ["k"], ["at", "id"], ["v"], bucket_width=10)
+    assert {r["id"]: r["next"] and tuple(r["next"]) for r in found.collect()} == {
+        1: (25, 2, "b"), 2: None, 6: (3, 3, "c"), 3: (3, 4, "d"), 4: (99, 5, None), 5: None}
