@@ -50,8 +50,8 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     At most ``max_rows`` labelled rows are used (None: all), chosen by a hash of the text, and
     the ``max_features`` words and word beginnings that tell the classes apart
-    best, by at least ``least_z`` standard errors. Rows with a null text or label are left out; without any usable rows
-    every score is near 0. ``swap_penalty`` weighs the score differences between
+    best, by at least ``least_z`` standard errors. Rows with a null text or label are left out. Without usable rows, or
+    words that tell the classes apart, every score is near 0, so that nothing is rejected by the labels' share alone. ``swap_penalty`` weighs the score differences between
     a text and its copy with other groups named.
     """
     terms = IDENTITY_TERMS if identity_terms is None else identity_terms
@@ -73,7 +73,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     chosen = best.orderBy(F.desc("z"), "feature").limit(max_features).select("feature")
     features = np.sort(np.array([r["feature"] for r in chosen.collect()], dtype=np.int64))
     if not toxic or not clean or not len(features):
-        return ToxicityModel(features, np.zeros(len(features)), bias)
+        return ToxicityModel(features, np.zeros(len(features)), float(np.log(1e-3 / (1 - 1e-3))))
     known = F.lit(features.tolist())
     table = rows.select("label", *[F.array_intersect(c, known).alias(c) for c in ("features", "swapped")]).toPandas()
     weights, bias = _fit(features, table["features"], table["swapped"], table["label"].to_numpy(), bias, swap_penalty)
