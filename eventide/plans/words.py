@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.tokens import word_runs
 from eventide.operators.running import DEFAULT_BUCKET_WIDTH
 from eventide.operators.text import running_word_count as running_count_of
 from eventide.operators.text import tokenize, windowed_word_count, word_count
@@ -75,6 +76,27 @@ def tumbling_word_count_lower(spark: SparkSession, data_dir: str, size: str = "5
     return windowed_word_count(tokens, size=size)
 
 
+def common_phrases(spark: SparkSession, data_dir: str, min_n: int = 5, min_lift: int = 2) -> DataFrame:
+    """Neighbouring words that occur together far more often than their single frequencies suggest.
+
+    ``lift`` is how many times more often a pair occurs than if first and second
+    words met by chance. Only counts of pairs are shuffled, not the pairs themselves.
+    """
+    found = _lines(spark, data_dir).select(F.explode(F.array(word_runs(F.lower("line")))).alias("words"))
+    pair = F.explode(F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> struct(a, b))"))
+    pairs = (found.where("size(words) > 1").select(pair.alias("pair"))
+             .select(F.col("pair.a").alias("first_word"), F.col("pair.b").alias("second_word"))
+             .where("second_word is not null").groupBy("first_word", "second_word").agg(F.count("*").alias("n")))
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("a"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("b"))
+    counted = (pairs.where(F.col("n") >= min_n).join(firsts, "first_word").join(seconds, "second_word")
+               .join(F.broadcast(pairs.agg(F.sum("n").alias("total")))))
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("n", "total", "a", "b")}
+    often = exact["n"] * exact["total"] >= exact["a"] * exact["b"] * F.lit(min_lift)
+    lift = F.col("n").cast("double") * F.col("total") / (F.col("a").cast("double") * F.col("b"))
+    return counted.where(often).select("first_word", "second_word", "n", lift.alias("lift"))
+
+
 # ---------------------------------------------------------------------------
 # Reference answers in DuckDB SQL over the stored tables.
 
@@ -130,3 +152,14 @@ FROM tokens GROUP BY ALL"""
 TUMBLING_WORD_COUNT_SQL = _tokens_sql("space") + _WINDOWED_SQL
 TUMBLING_WORD_COUNT_NONWORD_SQL = _tokens_sql("nonword") + _WINDOWED_SQL
 TUMBLING_WORD_COUNT_LOWER_SQL = _tokens_sql("nonword", "lower(line)") + _WINDOWED_SQL
+
+COMMON_PHRASES_SQL = """
+WITH cut AS (SELECT regexp_extract_all(lower(line), '[a-zA-Z0-9_]+') AS w FROM text_lines),
+found AS (SELECT unnest(w[1:len(w) - 1]) AS first_word, unnest(w[2:len(w)]) AS second_word FROM cut WHERE len(w) > 1),
+pairs AS (SELECT first_word, second_word, count(*) AS n FROM found GROUP BY first_word, second_word),
+counted AS (
+  SELECT *, sum(n) OVER () AS total, sum(n) OVER (PARTITION BY first_word) AS a,
+         sum(n) OVER (PARTITION BY second_word) AS b
+  FROM pairs)
+SELECT first_word, second_word, n, CAST(n AS DOUBLE) * total / (CAST(a AS DOUBLE) * b) AS lift
+FROM counted WHERE n >= 5 AND n * total >= 2 * a * b"""

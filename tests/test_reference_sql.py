@@ -30,7 +30,7 @@ CASES = [
     (actions, "action_quarantine"), (profiles, "profile_quarantine"),
     (custom, "window_reduce_custom"), (custom, "custom_mergeable_aggregate"),
     (custom, "custom_window_process"), (custom, "custom_row_expand"), (custom, "custom_ordered_fold"),
-    (users, "page_flow"), (users, "user_overview"),
+    (words, "common_phrases"), (users, "page_flow"), (users, "user_overview"),
 ]
 
 
