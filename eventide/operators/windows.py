@@ -61,7 +61,7 @@ def longest_first_arrived(fields: list[str], value: str = "duration", seq: str =
 
 
 def fine_sliding_runs(df: DataFrame, key: str = "guid", ts: str = "ts", value: str = "duration",
-                      size_ms: int = SIZE_MS, slide_ms: int = 10) -> DataFrame:
+                      size_ms: int = SIZE_MS, slide_ms: int = 10, times: str | None = None) -> DataFrame:
     """Averages over very finely sliding windows, as runs of identical windows.
 
     With a 10 ms slide each event lies in 3,000 windows, so copying events into
@@ -72,16 +72,18 @@ def fine_sliding_runs(df: DataFrame, key: str = "guid", ts: str = "ts", value: s
     points of a key all windows hold the same rows and form one run.
 
     Returns ``key, first_start, last_start, n, avg_<value>`` with one row per
-    maximal run of non-empty windows.
+    maximal run of non-empty windows. ``times`` names a column that says how many
+    events a row stands for, whose values are then already added up.
     """
     t = F.col(ts)
     first, last = first_start(t, size_ms, slide_ms), last_start(t, size_ms, slide_ms)
     after_last = last + F.lit(slide_ms)
     v = F.col(value).cast("bigint")
+    n = (F.col(times) if times else F.lit(1)).cast("bigint")
     changes = df.where(first <= last).select(
         key, F.explode(F.array(
-            F.struct(first.alias("p"), F.lit(1).cast("bigint").alias("dn"), v.alias("ds")),
-            F.struct(after_last.alias("p"), F.lit(-1).cast("bigint").alias("dn"), (-v).alias("ds")),
+            F.struct(first.alias("p"), n.alias("dn"), v.alias("ds")),
+            F.struct(after_last.alias("p"), (-n).alias("dn"), (-v).alias("ds")),
         )).alias("c")).select(key, "c.*")
     # Partial aggregation per change point shrinks a busy key to its distinct positions.
     points = changes.groupBy(key, "p").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds"))
@@ -96,3 +98,19 @@ def fine_sliding_runs(df: DataFrame, key: str = "guid", ts: str = "ts", value: s
                        (F.col("next_p") - F.lit(slide_ms)).alias("last_start"),
                        "n", exact_average(F.col("total"), F.col("n")).alias(f"avg_{value}")))
     return runs
+
+
+def join_runs(runs: DataFrame, key: str = "guid", slide_ms: int = 10, n: str = "n",
+              bucket_width: int = SIZE_MS * 1000) -> DataFrame:
+    """Join a key's runs of windows that follow each other without a gap; ``n`` becomes the largest of them.
+
+    Runs of a key must not overlap. A busy key is spread over tasks by ranges of starts.
+    """
+    order = ["first_start"]
+    followed = running_aggregate(runs, [key], order, [], bucket_width=bucket_width, with_next=True)
+    ends = F.coalesce(F.col("next_first_start") != F.col("last_start") + F.lit(slide_ms), F.lit(True))
+    counted = running_aggregate(followed.withColumn("_ends", ends.cast("long")), [key], order,
+                                [running_sum("_ended", F.col("_ends"))], bucket_width=bucket_width)
+    return (counted.groupBy(key, (F.col("_ended") - F.col("_ends")).alias("_run"))
+            .agg(F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"), F.max(n).alias(n))
+            .drop("_run"))
