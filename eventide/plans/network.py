@@ -31,19 +31,15 @@ def standing(lists: DataFrame, tolerance: float = 5e-5) -> DataFrame:
     give their standing to all alike.
     """
     lists = cut_lineage(lists)
-    links = lists.select("uid", F.explode("friends").alias("friend"),
-                         F.try_divide(F.lit(DAMPING), F.size("friends")).alias("share"))
     people = lists.select("uid", F.lit(0).cast("long").alias("listed_by")).unionByName(
-        links.select(F.col("friend").alias("uid"), F.lit(1).cast("long").alias("listed_by")))
+        lists.select(F.explode("friends").alias("uid"), F.lit(1).cast("long").alias("listed_by")))
     people = cut_lineage(people.groupBy("uid").agg(F.sum("listed_by").alias("listed_by")))
     everyone = people.count()
     if not everyone:
         return people.withColumn("standing", F.lit(0.0))
     now, nothing = people.select("*", F.lit(1 / everyone).alias("standing")), F.lit(0.0)
     while True:
-        given = links.join(now.select("uid", "standing"), "uid").select(
-            F.col("friend").alias("uid"), F.lit(0).cast("long").alias("listed_by"), nothing.alias("before"),
-            (F.col("standing") * F.col("share")).alias("received"))
+        given = passed_on(lists, now).select("uid", F.lit(0).cast("long").alias("listed_by"), nothing.alias("before"), "received")
         kept = now.select("uid", "listed_by", F.col("standing").alias("before"), nothing.alias("received"))
         step = cut_lineage(kept.unionByName(given).groupBy("uid").agg(
             *[F.sum(c).alias(c) for c in ("listed_by", "before", "received")]))
@@ -52,3 +48,14 @@ def standing(lists: DataFrame, tolerance: float = 5e-5) -> DataFrame:
         now = step.select("uid", "listed_by", "standing")
         if step.agg(F.max(F.abs(F.col("standing") - F.col("before")) / F.col("standing"))).first()[0] <= tolerance:
             return now
+
+
+def passed_on(lists: DataFrame, now: DataFrame) -> DataFrame:
+    """``uid, received``: what each person of a list gets of its owner's ``standing`` in ``now``.
+
+    Lists are unfolded after the join, which is merged: neither table goes through the driver,
+    however small its estimated size.
+    """
+    share = F.col("standing") * F.try_divide(F.lit(DAMPING), F.size("friends"))
+    return (lists.join(now.select("uid", "standing").hint("merge"), "uid")
+            .select(F.explode("friends").alias("uid"), share.alias("received")))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from eventide.plans.network import standing
+from eventide.plans.network import passed_on, standing
 from eventide.streaming.page_reach import keep_page_reach, read_page_reach
 from eventide.streaming.runner import run
 
@@ -64,3 +64,10 @@ def test_standing_solves_its_equation(spark, shape):
 
 def test_standing_in_an_empty_network(spark):
     assert standing(spark.createDataFrame([], "uid int, friends array<int>")).collect() == []
+
+
+def test_no_list_is_sent_to_every_executor(spark):
+    lists = spark.createDataFrame([(1, [2, 3]), (2, []), (3, [2])], "uid int, friends array<int>")
+    given = passed_on(lists, spark.createDataFrame([(1, 0.5), (2, 0.25), (3, 0.25)], "uid int, standing double"))
+    assert sorted(tuple(r) for r in given.collect()) == [(2, 0.2125), (2, 0.2125), (3, 0.2125)]
+    assert "Broadcast" not in given._jdf.queryExecution().executedPlan().toString()
