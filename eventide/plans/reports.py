@@ -140,14 +140,18 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Per user, the ``k`` people whom most of their friends list and they do not."""
+    """Per user, the ``k`` people whom most of their friends list and they do not.
+
+    The joins are merged: a list takes far more room unfolded than its estimated size, so no
+    table of all lists may be chosen to go through the driver to every executor.
+    """
     latest = load_profiles(spark, data_dir).groupBy("uid").agg(F.max_by("friends.uid", "line_id").alias("friends"))
     lists = (latest.select("uid", F.explode(F.array_distinct("friends")).alias("friend"))
              .where("friend is not null and friend != uid"))
     theirs = lists.select(F.col("uid").alias("friend"), F.col("friend").alias("suggested_uid"))
     known = lists.withColumnRenamed("friend", "suggested_uid")
-    common = (lists.join(theirs, "friend").where("uid != suggested_uid").groupBy("uid", "suggested_uid")
-              .agg(F.count("*").alias("common")).join(known, ["uid", "suggested_uid"], "left_anti"))
+    common = (lists.join(theirs.hint("merge"), "friend").where("uid != suggested_uid").groupBy("uid", "suggested_uid")
+              .agg(F.count("*").alias("common")).join(known.hint("merge"), ["uid", "suggested_uid"], "left_anti"))
     best = Window.partitionBy("uid").orderBy(F.desc("common"), "suggested_uid")
     return (common.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
             .select("uid", "place", "suggested_uid", "common"))

@@ -142,3 +142,12 @@ def test_friend_suggestions(spark, small_dir, stored_profiles):
     got = {(r["uid"], r["place"], r["suggested_uid"], -r["common"]) for r in
            reports.friend_suggestions(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_friend_suggestions_send_no_lists_to_every_executor(spark, scratch_dir):
+    # Made-up profiles.
+    lines = [(1, '{"uid":1,"friends":[{"uid":2}]}'), (2, '{"uid":2,"friends":[{"uid":1},{"uid":3}]}')]
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(f"{scratch_dir}/profile_lines.parquet")
+    found = reports.friend_suggestions(spark, scratch_dir)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 3, 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
