@@ -3,9 +3,9 @@ r"""Personal data in texts: checked formats, and more spans chosen by boosted tr
 Four formats are found by patterns with checks (address ranges, check digits,
 digit counts) and are always reported. Wide generators propose further,
 overlapping spans. Gradient-boosted trees judge each by its format and the words
-before it; they learn from the checked spans and from credential formats in a
-bounded sample, and a threshold calibrated on the rest of the sample decides what
-is reported. The trees become a SQL expression, so texts are read once, in place.
+before it; they learn from the checked spans and from credential formats in three
+quarters of all texts, and a threshold calibrated on the other quarter decides what
+is reported. The trees become a SQL expression that is applied in place.
 
 Patterns use possessive quantifiers and start only where a match can: they take
 linear time and constant stack on any text.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.scratch import materialize
@@ -42,7 +42,6 @@ GENERATORS = {
 # In the words before a candidate and the candidate together: a name, = or :, and a value up to the end.
 CREDENTIAL = (r"(?<![0-9A-Za-z])AKIA[0-9A-Z]{16}\W*$"
               r"|(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]?\s*[=:]\s*[\x22\x27]?[^\s\x22\x27]{8,}[\x22\x27]?\W*$")
-NAMED_CREDENTIAL = r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]?\s*[=:]"
 CONTEXT_CHARS = 24
 FEATURES = {
     "chars": "length(c.value)",
@@ -61,24 +60,22 @@ FEATURES = {
 }
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text", sample_documents: int = 4000,
-                       precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float = 0.95) -> DataFrame:
     """``docs`` with ``checked`` and ``added``: arrays of spans ``(kind, start, end, value)``.
 
     Positions are code points from 0, the end exclusive. ``checked`` is ordered by
     kind (email, ip, card, phone), then start. ``added`` holds spans of the kind
-    ``other`` that overlap no checked span. The trees learn from at most
-    ``sample_documents`` texts with digits or at signs, chosen by a hash of the
-    text; up to half of them are texts that name a credential, which few texts do.
-    The threshold is the lowest score at which ``precision`` of the spans to add are
-    right, in a part of the texts that the trees have not seen. With no positive examples nothing is added.
+    ``other`` that overlap no checked span. The trees learn from the spans of all texts but a
+    quarter, chosen by a hash of the text. The threshold is the lowest score at which
+    ``precision`` of the spans to add are right in that quarter. With no positive examples
+    nothing is added.
 
     Null and empty texts have no spans. Columns named ``checked`` or ``added`` are
     replaced.
     """
     others = [c for c in docs.columns if c not in ("checked", "added")]
     proposed = _propose(docs.select(*others), text_col)
-    chosen = _train(docs.select(F.col(f"`{text_col}`").alias("text")), sample_documents, precision)
+    chosen = _train(docs.select(F.col(f"`{text_col}`").alias("text")), precision)
     added = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)")
     if chosen:
         # Candidates come by start; one that begins inside the last accepted one is left out.
@@ -145,34 +142,32 @@ def _propose(docs: DataFrame, text_col: str) -> DataFrame:
             .select(*docs.columns, F.col("__found.checked").alias("checked"), F.col("__found.wide").alias("candidates")))
 
 
-def _train(texts: DataFrame, sample_documents: int, precision: float) -> str | None:
+def _train(texts: DataFrame, precision: float) -> str | None:
     """The SQL condition on a candidate ``c`` under which the trees accept it."""
-    drawn = (texts.where("text rlike '[0-9@]'").select("text", F.xxhash64("text").alias("draw"),
-                                                       F.expr(f"text rlike r'{NAMED_CREDENTIAL}'").alias("named")))
-    # Only the drawn texts are searched for candidates.
-    drawn = materialize(drawn.where("named").orderBy("draw").limit(sample_documents // 2).unionByName(
-        drawn.where("not named").orderBy("draw").limit(sample_documents - sample_documents // 2)), "personal_data_texts")
-    # A quarter of the texts of either sort stays for the threshold.
-    place = F.row_number().over(Window.partitionBy("named").orderBy("draw"))
-    sample = _propose(drawn.select("text", (place % 4 == 2).alias("unseen")), "text")
+    # Copies of a text are either all learned from or all kept for the threshold.
+    unseen = F.pmod(F.xxhash64("text"), F.lit(4)) == 2
+    found = _propose(texts.where("text rlike '[0-9@]'").select("text", unseen.alias("unseen")), "text")
     sort = f"case when not ({_FREE}) then 'checked' when concat(c.before, c.value) rlike r'{CREDENTIAL}' then 'credential' end"
-    rows = materialize(sample.select("unseen", F.explode("candidates").alias("c"), "checked")
-                       .select("unseen", F.expr(sort).alias("sort"), F.expr(f"cast({sort} is not null as int)").alias("label"),
-                               *[F.expr(f"cast({e} as double)").alias(name) for name, e in FEATURES.items()]),
-                       "personal_data_sample")
+    # Candidates that look alike to the trees become one row with their number.
+    rows = materialize(found.select("unseen", F.explode("candidates").alias("c"), "checked")
+                       .select("unseen", F.expr(sort).alias("sort"),
+                               *[F.expr(f"cast({e} as double)").alias(name) for name, e in FEATURES.items()])
+                       .groupBy("unseen", "sort", *FEATURES).agg(F.count("*").alias("n"))
+                       .withColumn("label", F.col("sort").isNotNull().cast("int")), "personal_data_examples")
     seen = rows.where("not unseen")
-    sizes = {r["sort"]: r["count"] for r in seen.groupBy("sort").count().collect()}
+    sizes = {r["sort"]: r["n"] for r in seen.groupBy("sort").agg(F.sum("n").alias("n")).collect()}
     if len(sizes) < 2 or None not in sizes:
         return None
     # Each sort weighs the same, or the trees would pass over credentials where they are few.
     weight = F.coalesce(*[F.when(F.col("sort").eqNullSafe(sort), sum(sizes.values()) / n) for sort, n in sizes.items()])
-    seen = seen.withColumn("weight", weight)
+    seen = seen.withColumn("weight", weight * F.col("n"))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen)
     model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, maxBins=16, seed=7).fit(assembled)
     trees = zip(model.treeWeights, model.trees)
     score = " + ".join(f"{weight} * {_tree_sql(tree._java_obj.rootNode())}" for weight, tree in trees)
     by_score = (rows.where("unseen and sort is distinct from 'checked'").withColumn("score", F.round(F.expr(score), 3)).groupBy("score")
-                .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).limit(5000))
+                .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")))
+    # Rounded scores take a few thousand values at most.
     right = total = 0
     limit = None
     for r in by_score.collect():

@@ -221,6 +221,17 @@ def test_boosted_trees_add_quoted_secrets(spark):
     assert sum(len(r["added"]) for r in found) == 400
 
 
+def test_credentials_are_learned_from_all_texts(spark):
+    # Made-up keys; the few texts with whole ones have the largest hashes.
+    made = spark.range(3000).select(F.format_string("then password=%08dabcdef follows", "id").alias("text"))
+    keys = made.orderBy(F.desc(F.xxhash64("text"))).limit(300).collect()
+    short = spark.range(5000).select(F.format_string("then password=a%d follows", "id").alias("text"))
+    others = short.orderBy(F.xxhash64("text")).limit(4200).collect()
+    docs = docs_of(spark, dict(enumerate(r["text"] for r in [*keys, *others])))
+    added = personal_data.find_personal_data(docs).where(F.size("added") > 0).select("doc_id").collect()
+    assert {r["doc_id"] for r in added} == set(range(300))
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # Made-up sentences; the insult is mild and the groups are swapped in training.
     rows = [(f"{'muslims' if i % 3 else 'people'} are stupid {' '.join(words(i, 5))}", 1) for i in range(150)]
