@@ -7,20 +7,22 @@ a busy user or the most frequent word can hold a large share of all rows.
 
 Here the arrival order is cut into fixed-width ranges (buckets). Each key is
 first aggregated per bucket (a small table, built with map-side partial
-aggregation), the bucket totals are accumulated into offsets, and the rows are
-joined to the offset of their ``(key, bucket)``. The final window then runs per
-``(key, bucket)``, so no task holds more than one bucket of a key whatever the
-skew. Sums, counts, maxima and minima (also of structs, which gives arg-max and
-first/last row semantics) combine this way.
+aggregation), and the bucket totals are accumulated into what the key had before
+each bucket. That value joins the bucket's rows as one more row in front of them,
+so the final window runs per ``(key, bucket)`` after a single shuffle and sort, and
+no task holds more than one bucket of a key whatever the skew. Sums, counts, maxima
+and minima (also of structs, which gives arg-max and first/last row semantics)
+combine this way.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Arrival ids per bucket: large enough that a bucket is a reasonable task
 # (tens of MB of rows), small enough that a hot key is spread over many tasks.
@@ -55,24 +57,6 @@ def running_min(name: str, expr: Column) -> Measure:
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def _default_for(dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return F.lit(0).cast("timestamp").cast(dtype)
-    return F.lit(0).cast(dtype)
-
-
-def _combine(kind: str, before: Column, within: Column) -> Column:
-    if kind == "sum":
-        return F.coalesce(before, F.lit(0)) + within
-    if kind == "max":
-        return F.greatest(before, within)
-    return F.least(before, within)
-
-
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       measures: list[Measure], bucket_width: int = DEFAULT_BUCKET_WIDTH,
                       with_next: bool = False) -> DataFrame:
@@ -86,39 +70,28 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     """
     if not order:
         raise ValueError("running aggregates need an arrival order")
-    # Null-safe key columns: a null key is a key of its own, and plain
-    # (non-null) join keys keep the join's hash partitioning usable by the
-    # window that follows, so rows are shuffled once.
-    key_cols = []
-    rows = df
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    for i, k in enumerate(keys):
-        rows = rows.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(
-            f"_kv{i}", F.coalesce(F.col(k), _default_for(types[k])))
-        key_cols += [f"_kn{i}", f"_kv{i}"]
-    rows = rows.withColumn("_b", F.floor(F.col(order[0]) / F.lit(bucket_width)).cast("bigint"))
-    for m in measures:
-        rows = rows.withColumn(f"_m_{m.name}", m.expr)
-
     first = order[0]
-    parts = rows.groupBy(*key_cols, "_b").agg(
-        F.min(first).alias("_first"),
-        *[_AGG[m.kind](f"_m_{m.name}").alias(f"_p_{m.name}") for m in measures])
-    by_bucket = Window.partitionBy(*key_cols).orderBy("_b")
+    rows = df.select("*", F.floor(F.col(first) / F.lit(bucket_width)).cast("bigint").alias("_b"),
+                     *[m.expr.alias(f"_m_{m.name}") for m in measures], F.lit(True).alias("_given"))
+    parts = rows.groupBy(*keys, "_b").agg(
+        F.min(first).alias("_first"), *[_AGG[m.kind](f"_m_{m.name}").alias(f"_p_{m.name}") for m in measures])
+    by_bucket = Window.partitionBy(*keys).orderBy("_b")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(*key_cols, "_b", F.lead("_first").over(by_bucket).alias("_next_first"), *[
-        _AGG[m.kind](f"_p_{m.name}").over(before).alias(f"_o_{m.name}") for m in measures])
-
-    joined = rows.join(offsets, on=[*key_cols, "_b"], how="inner")
-    in_bucket = Window.partitionBy(*key_cols, "_b").orderBy(*order)
-    within = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upcoming = [F.lead("_first").over(by_bucket).alias("_next_first")] if with_next else []
+    starts = parts.select(*keys, "_b", (F.row_number().over(by_bucket) > 1).alias("_later"), *upcoming, *[
+        _AGG[m.kind](f"_p_{m.name}").over(before).alias(f"_m_{m.name}") for m in measures])
+    # Only a bucket with another one of its key before it, or after it, has something to be told.
+    told = ([F.col("_later")] if measures else []) + ([F.col("_next_first").isNotNull()] if with_next else [])
+    starts = starts.where(reduce(or_, told, F.lit(False))).drop("_later").withColumn("_given", F.lit(False))
+
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_given", *order)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = []
     if with_next:
-        extra.append(F.coalesce(F.lead(first).over(in_bucket), F.col("_next_first")).alias(f"next_{first}"))
-    out = joined.select(*df.columns, *[
-        _combine(m.kind, F.col(f"_o_{m.name}"), _AGG[m.kind](f"_m_{m.name}").over(within)).alias(m.name)
-        for m in measures], *extra)
-    return out
+        extra.append(F.coalesce(F.lead(first).over(in_bucket), F.first("_next_first").over(so_far)).alias(f"next_{first}"))
+    return rows.unionByName(starts, allowMissingColumns=True).select(*df.columns, "_given", *[
+        _AGG[m.kind](f"_m_{m.name}").over(so_far).cast(parts.schema[f"_p_{m.name}"].dataType).alias(m.name)
+        for m in measures], *extra).where("_given").drop("_given")
 
 
 def with_next_row(df: DataFrame, keys: list[str], order: list[str], columns: list[str],

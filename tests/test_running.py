@@ -54,3 +54,18 @@ def test_next_row_crosses_buckets(spark):
                           ["k"], ["at", "id"], ["v"], bucket_width=10)
     assert {r["id"]: r["next"] and tuple(r["next"]) for r in found.collect()} == {
         1: (25, 2, "b"), 2: None, 6: (3, 3, "c"), 3: (3, 4, "d"), 4: (99, 5, None), 5: None}
+
+
+def test_missing_values_keep_what_earlier_buckets_gave(spark):
+    rows = [(0, "a", 5), (1, "a", 2), (4, "a", None), (5, "a", None), (6, "b", None), (9, "a", 1)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    measures = [running_sum("s", F.col("v")), running_max("mx", F.col("v"))]
+    got = running_aggregate(df, ["k"], ["seq"], measures, bucket_width=2)
+    assert bag(got.collect()) == bag(running_aggregate_plain(df, ["k"], ["seq"], measures).collect())
+
+
+def test_rows_are_neither_joined_nor_sorted_twice(spark, capsys):
+    df = spark.range(100).selectExpr("id as seq", "cast(id % 3 as string) as k")
+    running_aggregate(df, ["k"], ["seq"], [running_count("n")], bucket_width=10, with_next=True).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan and "Broadcast" not in plan
