@@ -52,8 +52,9 @@ def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str],
         rows = read_batches(spark, folder, keep_batch_id=True)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-        latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+        # A key's last row has none after it. Asking for the first of each key instead would sort every file before the shuffle.
+        later = F.lead("batch_id").over(Window.partitionBy(*keys).orderBy("batch_id"))
+        return rows.withColumn("_later", later).where("_later is null").drop("_later", "batch_id")
     return None
 
 

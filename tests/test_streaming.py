@@ -102,6 +102,17 @@ def test_repeated_batch_changes_nothing(spark, scratch_dir, monkeypatch):
     assert read == [{"a": 1, "b": 2}, {"a": 3, "b": 2}, {"a": 3, "b": 2, "c": 4}]
 
 
+def test_latest_rows_are_not_sorted_before_the_shuffle(spark, scratch_dir, capsys):
+    from helpers import bag
+
+    for batch_id in range(2):
+        state.put_rows(spark.createDataFrame([("a", batch_id), (None, batch_id)], "k string, v int"), scratch_dir, ["k"], batch_id)
+    latest = state.latest_per_key(spark, scratch_dir, ["k"])
+    latest.explain()
+    assert "WindowGroupLimit" not in capsys.readouterr().out
+    assert bag(latest.collect()) == bag([("a", 1), (None, 1)])
+
+
 def test_live_average_per_arrival_window(spark, scratch_dir):
     import datetime as dt
 
