@@ -24,6 +24,7 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ ROWS_AT_ONCE = 512
 # White space to Python, but not to tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 IDS_PER_STEP = 1 << 16
+# What follows the last word of a text.
+NO_WORD = ("", (float("inf"), 0))
 
 
 def lookahead(merges: list[tuple[str, str]], suffix: str = "") -> int:
@@ -72,19 +75,50 @@ class Encoder:
         self.ids = model["vocab"]
         self.suffix = model["end_of_word_suffix"] or ""
         self.ranks = {pair: rank for rank, pair in enumerate(merges_of(spec))}
+        # The same by ids, which are quicker to look up.
+        self.size = max(self.ids.values()) + 1
+        self.id_ranks = {self.ids[u] * self.size + self.ids[v]: rank for (u, v), rank in self.ranks.items()}
+        self.made = [self.ids[u + v] for u, v in self.ranks]
         self.reach = reach
         self.window = 2 * reach + max(map(len, self.ids))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_texts = re.compile("(%s)" % "|".join(map(re.escape, self.special)) if self.special else "(?!)")
         # Words never reach over white space; where it counts, it belongs to the word after it.
-        self.units = re.compile(r"\s*\S+|\s+").findall if self.cut(self.normalize(" ")) else str.split
+        self.space_counts = bool(self.cut(self.normalize(" ")))
+        self.units = re.compile(r"\s*\S+|\s+").findall if self.space_counts else str.split
         self.known: dict[str, bytes] = {}
         self.known_words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers."""
-        units = [text] if SEPARATORS.search(text) else self.units(text)
-        return b"".join([self.known.get(unit) or self._unit(unit) for unit in units])
+        if SEPARATORS.search(text):
+            return self._unit(text)
+        units = self.units(text)
+        found = [self.known.get(unit) for unit in units]
+        if None in found:
+            fresh = {unit: b"" for unit, ids in zip(units, found) if ids is None}
+            self._fill(fresh)
+            found = [fresh[unit] if ids is None else ids for unit, ids in zip(units, found)]
+        return b"".join(found)
+
+    def _fill(self, fresh: dict[str, bytes]) -> None:
+        """Find the ids of the units in ``fresh``; where white space does not count, all are cut in one go."""
+        plain = [] if self.space_counts else [unit for unit in fresh if not self.special_texts.search(unit)]
+        joint = self.normalize(" ".join(plain))
+        ends = list(accumulate(len(part) + 1 for part in joint.split(" ")))
+        if len(ends) != len(plain):
+            plain = []
+        for unit in fresh.keys() - plain if plain else fresh:
+            fresh[unit] = self._unit(unit)
+        if plain:
+            words = iter(self.cut(joint))
+            word, (start, _) = next(words, NO_WORD)
+            for unit, end in zip(plain, ends):
+                found = []
+                while start < end:
+                    found.append(self.known_words.get(word) or self._word(word))
+                    word, (start, _) = next(words, NO_WORD)
+                fresh[unit] = _keep(self.known, unit, b"".join(found))
 
     def _unit(self, unit: str) -> bytes:
         found = []
@@ -93,9 +127,12 @@ class Encoder:
                 found.append(_packed([self.special[part]]))
             elif part:
                 for word, _ in self.cut(self.normalize(part)):
-                    found.append(self.known_words.get(word) or _keep(self.known_words, word, _packed(self.word_ids(word))))
+                    found.append(self.known_words.get(word) or self._word(word))
         return _keep(self.known, unit, b"".join(found))
 
+    def _word(self, word: str) -> bytes:
+        return _keep(self.known_words, word, _packed(self._short_ids(word) if len(word) <= SHORT_WORD else self.word_ids(word)))
+
     def word_ids(self, word: str) -> Iterator[int]:
         """The ids of one word, each as soon as the rest of the word cannot change it."""
         window: list[str] = []
@@ -114,8 +151,6 @@ class Encoder:
 
     def merge(self, symbols: list[str]) -> list[str]:
         """``symbols`` after all merges, the first in the list first, from left to right."""
-        if len(symbols) <= SHORT_WORD:
-            return self._merge_short(symbols)
         parts, end = list(symbols), len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         queue = [(self.ranks[pair], i, *pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
@@ -133,17 +168,21 @@ class Encoder:
                     heappush(queue, (self.ranks[parts[a], parts[b]], a, parts[a], parts[b]))
         return [part for part in parts if part]
 
-    def _merge_short(self, symbols: list[str]) -> list[str]:
-        """As :meth:`merge`, by looking at all pairs each time, which takes less than a queue for few."""
-        parts, rank, none = list(symbols), self.ranks.get, len(self.ranks)
-        while len(parts) > 1:
-            ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
-            first = min(ranks)
-            if first == none:
-                break
+    def _short_ids(self, word: str) -> list[int]:
+        """As :meth:`word_ids`, by looking at all pairs each time, which takes less than a queue for few."""
+        ids = [self.ids[symbol] for symbol in word[:-1]]
+        ids.append(self.ids[word[-1] + self.suffix])
+        rank, none, size = self.id_ranks.get, len(self.made), self.size
+        ranks = [rank(a * size + b, none) for a, b in zip(ids, ids[1:])]
+        while ranks and (first := min(ranks)) != none:
             at = ranks.index(first)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            del ranks[at], ids[at]
+            ids[at] = made = self.made[first]
+            if at:
+                ranks[at - 1] = rank(ids[at - 1] * size + made, none)
+            if at < len(ranks):
+                ranks[at] = rank(made * size + ids[at + 1], none)
+        return ids
 
 
 def _packed(ids: Iterable[int]) -> bytes:

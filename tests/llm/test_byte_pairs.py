@@ -55,6 +55,18 @@ def test_long_words_go_out_in_parts():
     assert max(windows) <= encoder.window < 20
 
 
+def test_new_words_of_a_text_are_cut_in_one_go():
+    text = tokenizer_text("word_bpe_49k.json")
+    spec, plain = json.loads(text), Tokenizer.from_str(text)
+    encoder = byte_pairs.Encoder(spec, byte_pairs.lookahead(byte_pairs.merges_of(spec), "</w>"))
+    calls, cut = [], encoder.cut
+    encoder.cut = lambda joint: calls.append(joint) or cut(joint)
+    words = ["".join(random.Random(i).choices("aeiou'stİ́4!", k=9)) for i in range(300)]
+    made = "  ".join(words[:150] + ["x<|endoftext|>"] + words[150:])
+    assert np.frombuffer(encoder.encode(made), np.int32).tolist() == plain.encode(made, add_special_tokens=False).ids
+    assert len(calls) == 2
+
+
 def test_merge_list_that_makes_a_token_twice_is_refused():
     with pytest.raises(ValueError):
         byte_pairs.lookahead([("a", "b"), ("b", "c"), ("ab", "c"), ("a", "bc")])
