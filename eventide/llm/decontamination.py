@@ -125,9 +125,9 @@ def _bit_filter(shingles: DataFrame) -> np.ndarray:
     top = F.explode(F.transform("shingles", lambda x: F.shiftrightunsigned(x, 64 - FILTER_BITS))).alias("top")
     flag = F.expr("shiftleft(1L, cast(top % 64 as int))")
     groups = (shingles.select(top).groupBy(F.floor(F.col("top") / 64).alias("slot"))
-              .agg(F.bit_or(flag).alias("flags")).toPandas())
+              .agg(F.bit_or(flag).alias("flags")).toArrow())
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[groups["slot"].to_numpy(np.int64)] = groups["flags"].to_numpy(np.int64)
+    bits[groups["slot"].to_numpy()] = groups["flags"].to_numpy()
     return bits
 
 

@@ -184,8 +184,8 @@ def _repeated_hashes(texts: DataFrame) -> np.ndarray:
         return pa.table({"word": words, "bits": bits})
 
     flags = (texts.select("text").mapInArrow(pack, "range long, hashes binary").groupBy("range")
-             .applyInArrow(merge, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
-    return flag_table(flags["word"].to_numpy(np.int64), flags["bits"].to_numpy(np.int64))
+             .applyInArrow(merge, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
+    return flag_table(flags["word"].to_numpy(), flags["bits"].to_numpy())
 
 
 def _windows(texts: DataFrame, flags: np.ndarray) -> DataFrame:

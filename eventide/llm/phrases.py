@@ -254,8 +254,8 @@ def _flags(phrases: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(bits)], names=["word", "bits"])
 
     flags = (phrases.select("phrase").mapInArrow(run, "word long, bits long").groupBy("word")
-             .agg(F.bit_or("bits").alias("bits")).toPandas())
-    return flag_table(flags["word"].to_numpy(np.int64), flags["bits"].to_numpy(np.int64))
+             .agg(F.bit_or("bits").alias("bits")).toArrow())
+    return flag_table(flags["word"].to_numpy(), flags["bits"].to_numpy())
 
 
 def _describe(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -312,9 +312,9 @@ def _slots(phrases: DataFrame) -> np.ndarray:
     """Which entries of the table ``phrases`` belong to; collected as bits, so 2 MB at most."""
     top = phrases.select(F.shiftrightunsigned("phrase", 64 - TABLE_BITS).alias("top"))
     words = (top.selectExpr("top div 64 as word", "shiftleft(1L, cast(top % 64 as int)) as bit")
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     bits = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
 
 

@@ -44,3 +44,25 @@ def test_scraps_of_near_copies_go(spark):
     docs = spark.createDataFrame([(1, "".join(lines)), (2, "".join(edited)), (3, "".join(half))], "doc_id long, text string")
     left = line_duplicates.drop_repeated_lines(docs, keep_emptied=False, min_left=0.2).collect()
     assert {r["doc_id"]: r["text"] for r in left} == {1: "".join(lines), 3: "".join(half[20:])}
+
+
+def test_repeated_hashes_reach_the_driver_as_columns(spark, monkeypatch):
+    text = "".join(f"Line {i} of the text that was copied.\n" for i in range(500))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    rows, collect = [], type(docs).collect
+
+    def counted(df):
+        found = collect(df)
+        rows.append(len(found))
+        return found
+
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    monkeypatch.setattr(type(docs), "collect", counted)
+    spark.conf.set(arrow, "false")
+    try:
+        flags = line_duplicates._repeated_hashes(docs)
+    finally:
+        spark.conf.set(arrow, before)
+    assert (flags != 0).sum() > 900
+    assert sum(rows) <= 1
