live_burst_alerts: sweep windows and join bursts without repeated shuffles

Symptom: Every batch shuffled the same window changes twice, and joining runs into bursts worked out its input four times over.
Evidence: On 2.4 million action lines the job took 236 stages, 352 MB of shuffle and 172 CPU seconds in tasks. Spark does not reuse a shuffle above a cached table, so each second reading of the changes was a whole new shuffle.
Fix: Waiting actions are added up per user and slide, so their changes go straight to the running sums without being added up first. Bursts are told apart by one running sum of covered time instead of two running passes.
Effect: at 1 GB of input CPU 1954 -> 1457 s, shuffle 3.99 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.39 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 143 -> 76 MB; at 6 GB of input CPU 5224 -> 3647 s, shuffle 23.83 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 45.59 -> 44.41 GB, longest task 78 -> 70 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 1699 -> 1327 s, shuffle 3.99 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 7.38 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 143 -> 76 MB.

@@ -73,7 +73,8 @@ def fine_sliding_runs(df: DataFrame, key: str = "guid", ts: str = "ts", value: s
 
     Returns ``key, first_start, last_start, n, avg_<value>`` with one row per
     maximal run of non-empty windows. ``times`` names a column that says how many
-    events a row stands for, whose values are then already added up.
+    events a row stands for, whose values are then already added up; a key should have
+    one row for each slide at most, as they are not added up again.
     """
     t = F.col(ts)
     first, last = first_start(t, size_ms, slide_ms), last_start(t, size_ms, slide_ms)
@@ -86,14 +87,16 @@ def fine_sliding_runs(df: DataFrame, key: str = "guid", ts: str = "ts", value: s
             F.struct(after_last.alias("p"), (-n).alias("dn"), (-v).alias("ds")),
         )).alias("c")).select(key, "c.*")
     # Partial aggregation per change point shrinks a busy key to its distinct positions.
-    points = changes.groupBy(key, "p").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds"))
-    # Buckets of positions bound the rows of one key that a task sorts.
+    # Rows that are added up already leave two changes there at most, which need no shuffle of their own.
+    points = changes if times else changes.groupBy(key, "p").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds"))
+    # Buckets of positions bound the rows of one key that a task sorts; with two rows at a point they are half as wide.
     acc = running_aggregate(points, [key], ["p"],
                             [running_sum("n", F.col("dn")), running_sum("total", F.col("ds"))],
-                            bucket_width=size_ms * 1000, with_next=True)
+                            bucket_width=size_ms * (500 if times else 1000), with_next=True)
     # The run ends one slide before the next change point of the same key; the
     # next change point always exists because every event is removed again.
-    runs = (acc.where(F.col("n") > 0)
+    # The last change at a point has the sums of all of them.
+    runs = (acc.where((F.col("n") > 0) & (F.col("next_p") > F.col("p")))
                .select(key, F.col("p").alias("first_start"),
                        (F.col("next_p") - F.lit(slide_ms)).alias("last_start"),
                        "n", exact_average(F.col("total"), F.col("n")).alias(f"avg_{value}")))
@@ -106,11 +109,9 @@ def join_runs(runs: DataFrame, key: str = "guid", slide_ms: int = 10, n: str = "
 
     Runs of a key must not overlap. A busy key is spread over tasks by ranges of starts.
     """
-    order = ["first_start"]
-    followed = running_aggregate(runs, [key], order, [], bucket_width=bucket_width, with_next=True)
-    ends = F.coalesce(F.col("next_first_start") != F.col("last_start") + F.lit(slide_ms), F.lit(True))
-    counted = running_aggregate(followed.withColumn("_ends", ends.cast("long")), [key], order,
-                                [running_sum("_ended", F.col("_ends"))], bucket_width=bucket_width)
-    return (counted.groupBy(key, (F.col("_ended") - F.col("_ends")).alias("_run"))
+    length = F.col("last_start") - F.col("first_start") + F.lit(slide_ms)
+    covered = running_aggregate(runs, [key], ["first_start"], [running_sum("_covered", length)], bucket_width=bucket_width)
+    # A start less the length of all earlier runs stays the same until there is a gap.
+    return (covered.groupBy(key, (F.col("first_start") - (F.col("_covered") - length)).alias("_run"))
             .agg(F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"), F.max(n).alias(n))
             .drop("_run"))

@@ -42,12 +42,12 @@ def start_fine_averages(actions: DataFrame, out_dir: str, checkpoint: str, size_
             before = _time_before(spark, checkpoint, batch_id)
             until = _pass_time(spark, checkpoint, batch_id, before, batch.agg(F.max("ts")).first()[0], delay_ms)
             in_time = batch.where(F.col("ts") >= before)
-            rows = _with_waiting(in_time, waiting_dir, batch_id).persist()
+            rows = _with_waiting(in_time, waiting_dir, batch_id, size_ms, slide_ms).persist()
             final = F.col("last_start").between(_fit(before - reach + 1), _fit(until - reach))
             write_batch(fine_sliding_runs(rows, value="total", size_ms=size_ms, slide_ms=slide_ms, times="n").where(final)
                         .withColumnRenamed("avg_total", "avg_duration"), out_dir, batch_id)
             # A run that is not final began after an action of at most two window sizes ago had left.
-            put_snapshot(rows.where(F.col("ts") >= _fit(until - 2 * reach)), waiting_dir, batch_id)
+            put_snapshot(rows.where(F.col("ts") >= _fit(until - 2 * reach - slide_ms)), waiting_dir, batch_id)
             rows.unpersist()
         finally:
             batch.unpersist()
@@ -80,7 +80,7 @@ def start_burst_alerts(lines: DataFrame, out_dir: str, late_dir: str, checkpoint
             actions = parse_actions(batch, keep=("arrived_at",))
             in_time = F.col("ts") >= F.unix_millis("arrived_at") - F.lit(delay_ms)
             write_batch(actions.where(~in_time), late_dir, batch_id)
-            rows = _with_waiting(actions.where(in_time), waiting_dir, batch_id).persist()
+            rows = _with_waiting(actions.where(in_time), waiting_dir, batch_id, size_ms, slide_ms).persist()
             done, now = last_final(before), last_final(until)
             levels = fine_sliding_runs(rows.where(F.col("ts") < _fit(now + size_ms)), value="total", size_ms=size_ms,
                                        slide_ms=slide_ms, times="n").where(F.col("n") >= min_actions)
@@ -100,12 +100,17 @@ def start_burst_alerts(lines: DataFrame, out_dir: str, late_dir: str, checkpoint
     return start_batches(lines, handle, checkpoint, trigger)
 
 
-def _with_waiting(actions: DataFrame, waiting_dir: str, batch_id: int) -> DataFrame:
-    """New actions and those that wait, added up per user and time."""
+def _with_waiting(actions: DataFrame, waiting_dir: str, batch_id: int, size_ms: int, slide_ms: int) -> DataFrame:
+    """New actions and those that wait, added up per user and slide, or per time if that does not divide the size.
+
+    All actions between two neighbouring window starts are then in the same windows.
+    """
     rows = actions.select("guid", "ts", F.lit(1).cast("long").alias("n"), F.col("duration").cast("long").alias("total"))
     waiting = last_snapshot(actions.sparkSession, waiting_dir, WAITING, batch_id)
     rows = rows if waiting is None else rows.unionByName(waiting)
-    return rows.groupBy("guid", "ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    ts = F.col("ts")
+    slide = F.coalesce(F.try_subtract(ts, F.pmod(ts, F.lit(slide_ms))), ts) if size_ms % slide_ms == 0 else ts
+    return rows.groupBy("guid", slide.alias("ts")).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 def _time_before(spark: SparkSession, checkpoint: str, batch_id: int) -> int:

@@ -6,8 +6,9 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.operators.windows import fine_sliding_runs
+from eventide.operators.windows import fine_sliding_runs, join_runs
 from eventide.streaming import carts, fine_windows
 from eventide.streaming.runner import read_batches, run
 from helpers import bag
@@ -77,6 +78,42 @@ def test_fine_averages_equal_table_form(spark, scratch_dir):
     assert bag(found) == bag(fine_sliding_runs(spark.createDataFrame(rows, schema), size_ms=5_000).collect())
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_added_up_actions_give_the_same_runs_and_are_not_added_up_again(spark):
+    pick, top = random.Random(6), (1 << 63) - 1
+    rows = [(pick.choice([1, 1, None]), 10 * pick.randrange(400), pick.randrange(90)) for _ in range(200)]
+    rows += [(2, ts, 5) for ts in (-top - 1, -top + 50_000, -70, top - 40_000, top)]
+    actions = spark.createDataFrame(rows, "guid long, ts long, duration long")
+    added_up = actions.groupBy("guid", "ts").agg(F.count("*").alias("n"), F.sum("duration").alias("duration"))
+    found, plain = fine_sliding_runs(added_up, size_ms=1_000, times="n"), fine_sliding_runs(actions, size_ms=1_000)
+    assert bag(found.collect()) == bag(plain.collect())
+    stored = spark.createDataFrame(added_up.collect(), added_up.schema)
+    # Totals per bucket, what came before each, and the changes themselves.
+    assert shuffles(fine_sliding_runs(stored, size_ms=1_000, times="n")) == 3
+
+
+def test_runs_are_joined_up_to_the_next_gap_in_one_pass(spark):
+    low, high = -(1 << 63) + 8, (1 << 63) - 48
+    runs = [(1, 0, 20, 3), (1, 30, 30, 5), (1, 50, 60, 2), (1, 70, 90, 1), (None, 10, 10, 4), (None, 20, 40, 1),
+            (2, low, low + 10, 1), (2, low + 20, low + 20, 2), (2, high, high, 7)]
+    joined = join_runs(spark.createDataFrame(runs, "guid long, first_start long, last_start long, n long"), bucket_width=40)
+    assert shuffles(joined) == 4
+    assert bag(joined.collect()) == bag([(1, 0, 30, 5), (1, 50, 90, 2), (None, 10, 40, 4), (2, low, low + 20, 2), (2, high, high, 7)])
+
+
+@pytest.mark.parametrize("slide", [10, 7])
+def test_fine_averages_of_actions_within_one_slide(spark, scratch_dir, slide):
+    pick = random.Random(7)
+    rows = sorted(((pick.choice([1, 2, None]), pick.randrange(900), pick.randrange(90)) for _ in range(240)), key=lambda r: r[1])
+    schema = "guid long, ts long, duration int"
+    found = run_in_parts(spark, scratch_dir, [*rows, (3, 10_000_000, 1)], schema, 3, lambda stream, out, ck:
+                         fine_windows.start_fine_averages(stream, out, ck, size_ms=100, slide_ms=slide))
+    assert bag(found) == bag(fine_sliding_runs(spark.createDataFrame(rows, schema), size_ms=100, slide_ms=slide).collect())
+
+
 def cart_records():
     """Records of three sessions with pauses around half an hour, retries, and payloads that do not count."""
     pick, at, records = random.Random(5), START, []
