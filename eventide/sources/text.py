@@ -41,13 +41,12 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     Must be applied to a (micro-batch) scan before any shuffle. One task reads
     a file block from start to end, so the rows of a block get consecutive
     ids; a line's number is its id minus the block's first id, plus the lines
-    of the file's earlier blocks. Only the per-block summary (one row per
-    block) is aggregated and joined back; the lines themselves never shuffle
-    unless that summary is too large to broadcast.
+    of the file's earlier blocks. The lines are shuffled by block once; the
+    per-block summary (one row per block) is made from them and joined back.
     """
-    positioned = scanned.withColumn("_row", F.monotonically_increasing_id())
-    blocks = positioned.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_n"),
-                                                          F.min("_row").alias("_first"))
+    positioned = scanned.withColumn("_row", F.monotonically_increasing_id()).repartition("src_file", "_block")
+    # Counting ``line`` needs the same columns as the join below, so Spark reads and shuffles the files once for both.
+    blocks = positioned.groupBy("src_file", "_block").agg(F.count("line").alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("src_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
